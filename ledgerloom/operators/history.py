@@ -243,3 +243,24 @@ def scd2_apply(history: DataFrame, batch: DataFrame, keys: Sequence[str], check_
     history_after = closed.unionByName(after_open_side)
     open_after = after_open_side.filter(is_open)
     return history_after, open_after, quarantined
+
+
+def month_end_snapshots(history: DataFrame, first_month: dt.date, last_month: dt.date,
+                        columns: Sequence[str], inclusive_end: bool = False,
+                        now: dt.datetime | None = None) -> DataFrame:
+    """Month-end snapshots for every month from ``first_month`` to ``last_month``, in one pass.
+
+    A version with ``valid_from <= EOM < valid_to`` belongs to month M exactly
+    when M runs from the month of ``valid_from`` to the month before the one of
+    ``valid_to`` (to the month of ``valid_to`` with ``inclusive_end``).  Each
+    live version is expanded into those months instead of filtering the
+    history once per month.  Same rows as ``month_end_snapshot`` per month.
+    """
+    lo, hi = F.lit(first_month), F.lit(last_month)
+    end_month = F.trunc("valid_to", "month") if inclusive_end else F.add_months(F.trunc("valid_to", "month"), -1)
+    start = F.greatest(F.trunc("valid_from", "month"), lo)
+    stop = F.least(F.coalesce(end_month, hi), hi)
+    live = history.filter(F.col("delete_flag") == 0).withColumn("__start", start).withColumn("__stop", stop)
+    live = live.filter(F.col("__start") <= F.col("__stop"))
+    months = F.explode(F.sequence(F.col("__start"), F.col("__stop"), F.expr("INTERVAL 1 MONTH")))
+    return live.select(months.alias("snp_dt_mth_prtn"), *columns, _now(now).alias("last_updated_at"))

@@ -15,7 +15,8 @@ def delete_insert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     so such rows are never deleted.  Existing rows whose key left the batch stay.
     """
     batch_keys = batch.select(*keys).distinct()
-    return existing.join(batch_keys, list(keys), "left_anti").unionByName(batch)
+    kept = existing.join(batch_keys, list(keys), "left_anti").select(*existing.columns)
+    return kept.unionByName(batch)
 
 
 def incremental_load(existing: DataFrame | None, batch: DataFrame,

@@ -64,6 +64,28 @@ class TableStore:
             self._log_dir(table))
         return written
 
+    def commit_partitioned(self, table: str, df: DataFrame, column: str,
+                           applied_through: dt.date | None = None) -> dict[str, str]:
+        """Replace one part per value of ``column`` with a single partitioned write.
+
+        The rows are written once, laid out in one folder per value; each folder
+        then becomes that part's current version.  Parts without rows in ``df``
+        keep their previous version.
+        """
+        seq = time.time_ns()
+        base = f"{self.table_dir(table)}/batch/v={seq}-{uuid.uuid4().hex[:8]}"
+        df.withColumn("__part", F.col(column).cast("string")).write.mode("errorifexists") \
+            .partitionBy("__part").parquet(base)
+        values = sorted({f.split("__part=")[1].split("/")[0]
+                         for f in self.spark.read.parquet(base).inputFiles() if "__part=" in f})
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        written = {f"{column}={v}": f"{base}/__part={v}" for v in values}
+        if written:
+            rows = [(p, path, seq, applied_through, now) for p, path in written.items()]
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+                self._log_dir(table))
+        return written
+
     def replace(self, table: str, df: DataFrame, part: str = "",
                 applied_through: dt.date | None = None) -> str:
         """Make ``df`` the new content of one part (the whole table by default)."""
