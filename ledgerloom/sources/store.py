@@ -91,6 +91,10 @@ class TableStore:
         """Make ``df`` the new content of one part (the whole table by default)."""
         return self.commit(table, {part: df}, applied_through)[part]
 
+    def append(self, table: str, df: DataFrame) -> str:
+        """Add ``df`` to the table as a part of its own (an appended load)."""
+        return self.replace(table, df, part=f"load={time.time_ns()}-{uuid.uuid4().hex[:6]}")
+
     def _log(self, table: str) -> list[T.Row]:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_dir(table))
