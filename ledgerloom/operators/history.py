@@ -36,6 +36,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], h
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in columns])
 
 
+def _row_id_span() -> Column:
+    return F.expr("CAST(18446744073709551616 AS DECIMAL(38,0))")
+
+
+def _winner_key() -> Column:
+    """hash prefix * 2^64 + row id, as DECIMAL(38,0): larger hash wins, then larger row id."""
+    prefix = F.conv(F.substring("row_hash", 1, 15), 16, 10).cast("decimal(38,0)")
+    return prefix * _row_id_span() + F.col("__row_id").cast("decimal(38,0)")
+
+
 def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str],
                   date_col: str = "record_date", now: dt.datetime | None = None) -> DataFrame:
     """Rebuild a whole history from a change-log feed: one version per feed row.
@@ -55,12 +65,13 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
     keys = list(keys)
     rows = feed.withColumn("row_hash", row_hash(check_cols)) \
         .withColumn("__row_id", F.monotonically_increasing_id())
-    per_day = rows.groupBy(*keys, date_col).agg(
-        F.max(F.struct("row_hash", "__row_id")).alias("__winner"))
+    # One number orders rows by row_hash (its first 60 bits), then by physical
+    # row: a fixed-width maximum that hash aggregation keeps in place.
+    per_day = rows.groupBy(*keys, date_col).agg(F.max(_winner_key()).alias("__winner"))
     by_key = Window.partitionBy(*keys).orderBy(date_col)
     per_day = per_day.select(
         *keys, date_col,
-        F.col("__winner.__row_id").alias("__winner_id"),
+        (F.col("__winner") % _row_id_span()).cast("long").alias("__winner_id"),
         F.lead(date_col).over(by_key).alias("__next_date"))
     joined = _null_safe_join(rows, per_day, keys + [date_col], "inner")
     valid_to = F.when(F.col("__row_id") == F.col("__winner_id"),
