@@ -25,7 +25,7 @@ def _open() -> Column:
     return F.lit(OPEN_DATE)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """Join on ``columns`` with NULL matching NULL, keeping one copy of each column."""
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in columns else F.col(c)
                              for c in right.columns])
@@ -73,7 +73,7 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
         *keys, date_col,
         (F.col("__winner") % _row_id_span()).cast("long").alias("__winner_id"),
         F.lead(date_col).over(by_key).alias("__next_date"))
-    joined = _null_safe_join(rows, per_day, keys + [date_col], "inner")
+    joined = null_safe_join(rows, per_day, keys + [date_col], "inner")
     valid_to = F.when(F.col("__row_id") == F.col("__winner_id"),
                       F.coalesce(F.date_sub(F.col("__next_date"), 1), _open())) \
         .otherwise(F.date_sub(F.col(date_col), 1))

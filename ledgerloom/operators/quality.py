@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.history import null_safe_join
 from ledgerloom.schemas import OPEN_DATE
 
 
@@ -99,16 +100,16 @@ def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count(F.when(F.col("valid_to") == F.lit(OPEN_DATE), 1)).alias("open"),
         F.count(F.when(F.col("valid_to") < F.col("valid_from"), 1)).alias("empty"))
     ok = h.filter(F.col("valid_to") >= F.col("valid_from"))
-    starts = ok.groupBy(*keys, F.col("valid_from").alias("d")).agg(F.count(F.lit(1)).alias("s"))
-    ends = ok.groupBy(*keys, F.col("valid_to").alias("d")).agg(F.count(F.lit(1)).alias("e"))
-    events = starts.join(ends, keys + ["d"], "full_outer").na.fill(0, ["s", "e"])
+    starts = ok.select(*keys, F.col("valid_from").alias("d"), F.lit(1).alias("s"), F.lit(0).alias("e"))
+    ends = ok.select(*keys, F.col("valid_to").alias("d"), F.lit(0).alias("s"), F.lit(1).alias("e"))
+    events = starts.unionByName(ends).groupBy(*keys, "d").agg(F.sum("s").alias("s"), F.sum("e").alias("e"))
     before = Window.partitionBy(*keys).orderBy("d").rowsBetween(Window.unboundedPreceding, -1)
     events = events.withColumn("s_before", F.coalesce(F.sum("s").over(before), F.lit(0))) \
         .withColumn("e_before", F.coalesce(F.sum("e").over(before), F.lit(0)))
     pairs = events.filter(F.col("s") > 0).groupBy(*keys).agg(
         F.sum(F.col("s") * (F.col("s_before") - F.col("e_before")) + F.col("s") * (F.col("s") - 1) / 2)
         .cast("long").alias("overlap"))
-    merged = per_key.join(pairs, keys, "left")
+    merged = null_safe_join(per_key, pairs, keys, "left")
     out = merged.select(*keys, F.explode(F.array(
         F.struct(F.lit("multiple_open").alias("problem"),
                  F.when(F.col("open") > 1, F.col("open")).otherwise(0).cast("long").alias("violations")),
