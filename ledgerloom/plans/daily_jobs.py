@@ -177,3 +177,25 @@ def monthly_accounts_from_daily_history(spark: SparkSession, data_dir: str, mont
     batch = month_end_snapshot(history, month, ACCOUNTS.gold_columns)
     loaded = load_gold_month(store, "monthly_accounts", batch, month)
     return loaded.select(MONTH, *ACCOUNTS.gold_columns)
+
+
+def customer_report_from_daily_history(spark: SparkSession, data_dir: str, month=None,
+                                       store: TableStore | None = None) -> DataFrame:
+    """The customer report for month M over histories kept by daily full-snapshot applies.
+
+    Customers, accounts and links come from their daily-applied histories (all
+    snapshot dates in order); transactions, which arrive as a change log, from
+    the backfilled transaction history.  Same joins and measures as the
+    standard report.
+    """
+    from ledgerloom.plans.warehouse import backfill, gold_batch, report_for
+    store = store or run_store(spark)
+    month = require_month(month)
+    histories = {}
+    for table, spec in SNAPSHOT_FEEDS.items():
+        histories[spec.name] = apply_snapshots(store, f"{spec.history}_daily", spec, load(spark, data_dir, table))
+    histories["transactions"] = backfill(load(spark, data_dir, "transactions"), TRANSACTIONS)
+    gold = {t: gold_batch(t, histories[s], month) for t, s in (
+        ("monthly_customers", "customers"), ("monthly_accounts", "accounts"),
+        ("monthly_cust_acct", "cust_acct"), ("monthly_transactions", "transactions"))}
+    return report_for(gold)
