@@ -113,6 +113,17 @@ def customer_report(customers_m: DataFrame, links_m: DataFrame, accounts_m: Data
     ).select(*REPORT_COLUMNS)
 
 
+def backfilled_versions(feed: DataFrame) -> DataFrame:
+    """The undeleted versions of a feed's backfilled history, without their intervals.
+
+    A backfill turns every feed row into exactly one version with delete flag
+    0, so anything that counts versions regardless of their validity (the
+    default monthly rollup) can read the feed itself: the month filter then
+    reaches the Parquet scan and no per-key work is done at all.
+    """
+    return feed.withColumn("delete_flag", F.lit(0))
+
+
 class Histories:
     """The four silver histories of one run, built lazily from the feeds."""
 
@@ -126,6 +137,10 @@ class Histories:
             self._built[feed] = backfill(self.feeds[feed], FEEDS[feed], self.now)
         return self._built[feed]
 
+    def versions(self, feed: str) -> DataFrame:
+        """Undeleted versions without intervals (see ``backfilled_versions``)."""
+        return backfilled_versions(self.feeds[feed])
+
 
 GOLD_SOURCES = {
     "monthly_customers": CUSTOMERS,
@@ -146,8 +161,16 @@ def gold_batch(table: str, history: DataFrame, month: dt.date, inclusive_end: bo
 
 def gold_month(histories, month: dt.date, inclusive_end: bool = False, current_only: bool = False,
                keep_later_deletes: bool = False, now: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """The four gold batches of one month from the silver histories (indexed by feed name)."""
-    return {table: gold_batch(table, histories[spec.name], month, inclusive_end, current_only,
+    """The four gold batches of one month from the silver histories (indexed by feed name).
+
+    The default transaction rollup counts every version whatever its interval,
+    so with backfilled histories it reads the feed's versions directly.
+    """
+    def source(spec):
+        if spec is TRANSACTIONS and not current_only and isinstance(histories, Histories):
+            return histories.versions(spec.name)
+        return histories[spec.name]
+    return {table: gold_batch(table, source(spec), month, inclusive_end, current_only,
                               keep_later_deletes, now)
             for table, spec in GOLD_SOURCES.items()}
 
