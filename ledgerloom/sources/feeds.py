@@ -35,9 +35,25 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer tasks than there are cores.
+
+    A table landed as a few large unsplittable files (one row group each) is
+    read by a few tasks; every narrow step after the scan then runs on those
+    few cores.  Such a scan is redistributed round-robin (Spark sorts before a
+    round-robin repartition, so a retried task gets the same rows).  A scan
+    that already has enough splits, as every large table does, is returned
+    unchanged.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table of ``data_dir`` by name with its declared schema."""
-    return read_feed(spark, feed_path(data_dir, name), feed_schema(name))
+    """Read one landed table of ``data_dir`` by name with its declared schema, spread over the cores."""
+    return spread(read_feed(spark, feed_path(data_dir, name), feed_schema(name)))
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
