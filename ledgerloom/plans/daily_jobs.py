@@ -29,7 +29,8 @@ from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, OPEN_DATE, SNAPSH
 from ledgerloom.sources.feeds import load
 from ledgerloom.sources.store import TableStore
 
-OPEN_PART = "open"
+STATE = "__state"
+OPEN_PART = f"{STATE}=open"
 
 
 def _pending(store: TableStore, table: str, all_dates: list[dt.date],
@@ -58,13 +59,13 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
     pending = _pending(store, table, distinct_dates(snapshots), dates)
     quarantine_table = f"{table}_quarantine"
     if method == "replay" and pending:
-        open_now = store.read(table, parts=[OPEN_PART])
+        open_now = _open_versions(store, table)
         versions, quarantined, _ = scd2_replay(open_now, snapshots, spec.keys, spec.tracked, pending, now=now)
         _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
         store.replace(quarantine_table, quarantined, part=f"applied={pending[0]}..{pending[-1]}")
     elif method == "stepwise":
         for d in pending:
-            open_now = store.read(table, parts=[OPEN_PART])
+            open_now = _open_versions(store, table)
             if open_now is None:
                 open_now = empty_history(snapshots)
             after, _, quarantined = scd2_apply(open_now, snapshots, spec.keys, spec.tracked, d, now=now)
@@ -75,14 +76,19 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
     history = store.read(table)
     if history is None:
         raise ValueError(f"{table}: no snapshot dates to apply")
-    return history
+    return history.drop(STATE)
 
 
 def _commit(store: TableStore, table: str, versions: DataFrame, last: dt.date, label: str) -> None:
-    is_open = F.col("valid_to") == F.lit(OPEN_DATE)
-    store.commit(table, {OPEN_PART: versions.filter(is_open),
-                         f"closed/applied={label}": versions.filter(~is_open)},
-                 applied_through=last)
+    """Write the new open set and the newly closed versions in one job and commit them together."""
+    state = F.when(F.col("valid_to") == F.lit(OPEN_DATE), F.lit("open")).otherwise(F.lit(f"closed-{label}"))
+    store.commit_partitioned(table, versions.drop(STATE).withColumn(STATE, state), STATE,
+                             applied_through=last, required=["open"])
+
+
+def _open_versions(store: TableStore, table: str) -> DataFrame | None:
+    current = store.read(table, parts=[OPEN_PART])
+    return current.drop(STATE) if current is not None else None
 
 
 def _daily_job(spark, data_dir, feed, spec, store, method):

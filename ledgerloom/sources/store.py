@@ -65,21 +65,30 @@ class TableStore:
         return written
 
     def commit_partitioned(self, table: str, df: DataFrame, column: str,
-                           applied_through: dt.date | None = None) -> dict[str, str]:
+                           applied_through: dt.date | None = None,
+                           required: list[str] | None = None) -> dict[str, str]:
         """Replace one part per value of ``column`` with a single partitioned write.
 
         The rows are written once, laid out in one folder per value; each folder
         then becomes that part's current version.  Parts without rows in ``df``
-        keep their previous version.
+        keep their previous version, except the ``required`` values, which
+        become empty when ``df`` has no rows for them.
         """
         seq = time.time_ns()
         base = f"{self.table_dir(table)}/batch/v={seq}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("__part", F.col(column).cast("string")).write.mode("errorifexists") \
-            .partitionBy("__part").parquet(base)
+        # Rebalance by the part value: adaptive execution sizes the write tasks,
+        # so a part gets a few well-sized files instead of one per upstream task.
+        laid_out = df.withColumn("__part", F.col(column).cast("string")).hint("rebalance", "__part")
+        laid_out.write.mode("errorifexists").partitionBy("__part").parquet(base)
         values = sorted({f.split("__part=")[1].split("/")[0]
                          for f in self.spark.read.parquet(base).inputFiles() if "__part=" in f})
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         written = {f"{column}={v}": f"{base}/__part={v}" for v in values}
+        for v in required or []:
+            if v not in values:
+                empty = f"{base}/__empty={v}"
+                df.limit(0).write.mode("errorifexists").parquet(empty)
+                written[f"{column}={v}"] = empty
         if written:
             rows = [(p, path, seq, applied_through, now) for p, path in written.items()]
             self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
