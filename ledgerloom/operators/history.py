@@ -36,14 +36,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], ho
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in columns])
 
 
-def _row_id_span() -> Column:
-    return F.expr("CAST(18446744073709551616 AS DECIMAL(38,0))")
+def _winner_key(columns: Sequence[str]) -> Column:
+    """Orders distinct rows of one (key, date): by row_hash (first 60 bits), then by a hash of the row.
 
-
-def _winner_key() -> Column:
-    """hash prefix * 2^64 + row id, as DECIMAL(38,0): larger hash wins, then larger row id."""
+    A fixed-width DECIMAL(38,0) (60-bit prefix * 2^63 + 63-bit row hash), so
+    hash aggregation keeps the maximum in place.
+    """
     prefix = F.conv(F.substring("row_hash", 1, 15), 16, 10).cast("decimal(38,0)")
-    return prefix * _row_id_span() + F.col("__row_id").cast("decimal(38,0)")
+    span = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
+    second = F.pmod(F.xxhash64(*columns), F.lit(9223372036854775807)).cast("decimal(38,0)")
+    return prefix * span + second
 
 
 def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str],
@@ -52,33 +54,34 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
 
     Each row is valid from its ``date_col`` to the day before the key's next
     strictly later date, else ``OPEN_DATE``, with ``delete_flag`` 0.  When a key
-    has several rows on one date, one of them (the highest ``row_hash``, then an
-    arbitrary physical row) takes that rule and the others end the day before
-    they start.  NULL keys form one group of their own.
-
-    Plan: the next date is computed on one row per (key, date), which
-    aggregates map-side, so a key holding a large share of the feed is reduced
-    before it is shuffled; the rows then meet their day's result in a join on
-    (key, date) whose oversized partitions adaptive execution splits.  No step
-    sorts all rows of one key in one task.
+    has several rows on one date, one of them (the highest ``row_hash``) takes
+    that rule and the others end the day before they start.  NULL keys form
+    one group of their own.
+
+    Plan: identical rows are first counted (a map-side-combined aggregation, so
+    a large group of copies shrinks before any shuffle); the next date and the
+    winning row are computed on one row per (key, date); the distinct rows meet
+    that result in a join on (key, date), whose oversized partitions adaptive
+    execution splits, and are expanded back to their copies, exactly one copy
+    of the winning row staying open.  Nothing depends on physical row order, so
+    a retried task gives the same result, and no step sorts all rows of one
+    key in one task.
     """
     keys = list(keys)
-    rows = feed.withColumn("row_hash", row_hash(check_cols)) \
-        .withColumn("__row_id", F.monotonically_increasing_id())
-    # One number orders rows by row_hash (its first 60 bits), then by physical
-    # row: a fixed-width maximum that hash aggregation keeps in place.
-    per_day = rows.groupBy(*keys, date_col).agg(F.max(_winner_key()).alias("__winner"))
+    columns = list(feed.columns)
+    rows = feed.withColumn("row_hash", row_hash(check_cols))
+    distinct_rows = rows.groupBy(*columns, "row_hash").agg(F.count(F.lit(1)).alias("__copies")) \
+        .withColumn("__rank", _winner_key(columns))
+    per_day = distinct_rows.groupBy(*keys, date_col).agg(F.max("__rank").alias("__winner"))
     by_key = Window.partitionBy(*keys).orderBy(date_col)
-    per_day = per_day.select(
-        *keys, date_col,
-        (F.col("__winner") % _row_id_span()).cast("long").alias("__winner_id"),
-        F.lead(date_col).over(by_key).alias("__next_date"))
-    joined = null_safe_join(rows, per_day, keys + [date_col], "inner")
-    valid_to = F.when(F.col("__row_id") == F.col("__winner_id"),
-                      F.coalesce(F.date_sub(F.col("__next_date"), 1), _open())) \
+    per_day = per_day.select(*keys, date_col, "__winner", F.lead(date_col).over(by_key).alias("__next_date"))
+    joined = null_safe_join(distinct_rows, per_day, keys + [date_col], "inner")
+    copies = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+    stays_open = (F.col("__rank") == F.col("__winner")) & (F.col("__copy") == 1)
+    valid_to = F.when(stays_open, F.coalesce(F.date_sub(F.col("__next_date"), 1), _open())) \
         .otherwise(F.date_sub(F.col(date_col), 1))
-    return joined.select(
-        *feed.columns, "row_hash",
+    return copies.select(
+        *columns, "row_hash",
         F.col(date_col).alias("valid_from"),
         valid_to.alias("valid_to"),
         F.lit(0).cast("int").alias("delete_flag"),

@@ -44,3 +44,21 @@ def test_month_parameter_rejects_other_days():
     with pytest.raises(ValueError):
         require_month(dt.date(2026, 6, 2))
     assert require_month(None, today=dt.date(2027, 1, 10)) == dt.date(2026, 12, 1)
+
+
+def test_backfill_invariants_hold_under_any_layout(spark, odd):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.operators.history import scd2_backfill
+    from ledgerloom.schemas import CUSTOMERS
+    from ledgerloom.sources.feeds import load
+
+    feed = load(spark, odd, "customers").repartition(5)
+    hist = scd2_backfill(feed, CUSTOMERS.keys, CUSTOMERS.tracked)
+    keys = feed.select("cust_id").distinct().count()
+    days = feed.select("cust_id", "record_date").distinct().count()
+    assert hist.filter(F.col("valid_to") == F.lit(dt.date(9999, 12, 31))).count() == keys
+    assert hist.filter(F.col("valid_to") >= F.col("valid_from")).select("cust_id").count() == days
+    assert hist.count() == feed.count()
+    open_names = hist.filter(F.col("valid_to") == F.lit(dt.date(9999, 12, 31))).select("cust_id", "cust_name")
+    assert open_names.count() == keys
