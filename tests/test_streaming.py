@@ -65,3 +65,17 @@ def test_bronze_copy_survives_restart(spark, tmp_path, sf0001):
     jobs.stream_transactions_to_bronze(spark, str(landing), store)
     got = jobs.stream_transactions_to_bronze(spark, str(landing), store)
     assert got.exceptAll(txns).count() == 0 and txns.exceptAll(got).count() == 0
+
+
+def test_run_month_rerun_repeats_no_ingest(spark, sf0001):
+    import datetime as dt
+
+    from ledgerloom.plans.pipeline import run_month
+
+    store = run_store(spark)
+    month = dt.date(2026, 6, 1)
+    first = sorted(map(tuple, run_month(spark, sf0001, month, store).collect()))
+    ingested = spark.read.parquet(f"{store.root}/bronze_transactions_json").count()
+    second = sorted(map(tuple, run_month(spark, sf0001, month, store).collect()))
+    assert first == second
+    assert spark.read.parquet(f"{store.root}/bronze_transactions_json").count() == ingested
