@@ -31,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (running totals, latest versions, seen rows) lives in RocksDB on local
+        # disk with checkpointed changelogs, not in the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
