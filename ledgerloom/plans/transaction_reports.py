@@ -44,11 +44,27 @@ def top_accounts_by_volume(spark: SparkSession, data_dir: str, top: int = 10) ->
     rows = _txns(spark, data_dir).filter(F.col("acct_id").isNotNull() & F.col("tran_date").isNotNull())
     per_acct = rows.groupBy(_month().alias("month"), "acct_id").agg(
         F.count(F.lit(1)).alias("trans_count"), F.sum("amount").alias("total_amount"))
-    w = Window.partitionBy("month").orderBy(F.col("trans_count").desc(), F.col("acct_id").asc())
-    ranked = per_acct.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+    order = [F.col("trans_count").desc(), F.col("acct_id").asc()]
+    ranked = top_k_per_group(per_acct, ["month"], order, top)
     return ranked.select("month", "rank", "acct_id", "trans_count", "total_amount")
 
 
+def top_k_per_group(df: DataFrame, groups: list[str], order: list, k: int, buckets: int = 256) -> DataFrame:
+    """The first ``k`` rows of each group under ``order`` (a total order), ranked 1..k.
+
+    Rows are first ranked within (group, hash bucket) and only each bucket's
+    first ``k`` survive, so the final ranking window sees at most
+    ``k * buckets`` rows per group instead of the whole group.  Exact: a row
+    among the group's first ``k`` is among its bucket's first ``k``.
+    """
+    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c not in groups]), F.lit(buckets))
+    local = Window.partitionBy(*groups, "__bucket").orderBy(*order)
+    shortlist = df.withColumn("__bucket", bucket).withColumn("__r", F.row_number().over(local)) \
+        .filter(F.col("__r") <= k).drop("__r", "__bucket")
+    final = Window.partitionBy(*groups).orderBy(*order)
+    return shortlist.withColumn("rank", F.row_number().over(final)).filter(F.col("rank") <= k)
+
+
 def account_running_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and month: credits minus debits and its running total over the account's months."""
     rows = _txns(spark, data_dir).filter(F.col("acct_id").isNotNull() & F.col("tran_date").isNotNull())

@@ -59,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     configured = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
