@@ -106,16 +106,23 @@ def validate_feeds(spark: SparkSession, paths: dict[str, str],
     return out
 
 
+# Source group of the landed feeds; ``register_sources(only=[SOURCE_GROUP])`` selects them all.
+SOURCE_GROUP = "bronze"
+
+
 def register_sources(spark: SparkSession, paths: dict[str, str], only: Iterable[str] | None = None,
                      database: str | None = None) -> DataFrame:
     """Drop and recreate a catalog table over each feed's files with its declared schema.
 
-    The tables are external: dropping one leaves its files in place.  A feed
-    whose stored columns conflict with the declaration is refused (ValueError)
-    after the valid ones are registered.  Returns one row per registered table
-    with the number of rows read through it.
+    The tables are external: dropping one leaves its files in place.  ``only``
+    names the source group or individual feeds to register.  A feed whose
+    stored columns conflict with the declaration is refused (ValueError) after
+    the valid ones are registered.  Returns one row per registered table with
+    the number of rows read through it.
     """
     wanted = set(only) if only is not None else None
+    if wanted is not None and SOURCE_GROUP in wanted:
+        wanted = None
     frames, refused = [], []
     for name, path in paths.items():
         if wanted is not None and name not in wanted:

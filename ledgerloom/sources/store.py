@@ -151,10 +151,3 @@ def part_name(column: str, value) -> str:
     text = value.isoformat() if isinstance(value, dt.date) else str(value)
     return f"{column}={text}"
 
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0)
-
-
-def with_column_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
