@@ -40,6 +40,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit-log rows per table, read once and then kept up to date by this
+        # instance's own commits (one writer per table).
+        self._logs: dict[str, list[T.Row]] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -60,9 +63,15 @@ class TableStore:
             written[part] = path
         rows = [(part, path, seq, applied_through, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                 for part, path in written.items()]
+        self._append_log(table, rows)
+        return written
+
+    def _append_log(self, table: str, rows: list[tuple]) -> None:
+        known = self._log(table)
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self._log_dir(table))
-        return written
+        self._logs[table] = known + [T.Row(part=r[0], path=r[1], seq=r[2], applied_through=r[3],
+                                           committed_at=r[4]) for r in rows]
 
     def commit_partitioned(self, table: str, df: DataFrame, column: str,
                            applied_through: dt.date | None = None,
@@ -90,9 +99,7 @@ class TableStore:
                 df.limit(0).write.mode("errorifexists").parquet(empty)
                 written[f"{column}={v}"] = empty
         if written:
-            rows = [(p, path, seq, applied_through, now) for p, path in written.items()]
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self._log_dir(table))
+            self._append_log(table, [(p, path, seq, applied_through, now) for p, path in written.items()])
         return written
 
     def replace(self, table: str, df: DataFrame, part: str = "",
@@ -105,6 +112,11 @@ class TableStore:
         return self.replace(table, df, part=f"load={time.time_ns()}-{uuid.uuid4().hex[:6]}")
 
     def _log(self, table: str) -> list[T.Row]:
+        if table not in self._logs:
+            self._logs[table] = self._read_log(table)
+        return self._logs[table]
+
+    def _read_log(self, table: str) -> list[T.Row]:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_dir(table))
         except Exception as exc:  # a table never committed has no log folder
