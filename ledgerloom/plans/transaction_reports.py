@@ -8,8 +8,6 @@ carries a large share of the rows is reduced before any shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -89,8 +89,9 @@ class TableStore:
         # so a part gets a few well-sized files instead of one per upstream task.
         laid_out = df.withColumn("__part", F.col(column).cast("string")).hint("rebalance", "__part")
         laid_out.write.mode("errorifexists").partitionBy("__part").parquet(base)
-        values = sorted({f.split("__part=")[1].split("/")[0]
-                         for f in self.spark.read.parquet(base).inputFiles() if "__part=" in f})
+        # A file listing of what was written; the schema is given, so no footer is read.
+        listing = self.spark.read.schema(laid_out.drop("__part").schema).parquet(base).inputFiles()
+        values = sorted({f.split("__part=")[1].split("/")[0] for f in listing if "__part=" in f})
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         written = {f"{column}={v}": f"{base}/__part={v}" for v in values}
         for v in required or []:

@@ -4,17 +4,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import month_end
-from ledgerloom.operators.history import month_end_snapshot, month_end_snapshots, scd2_backfill
+from ledgerloom.operators.history import month_end_snapshot, month_end_snapshots
 from ledgerloom.operators.quality import interval_problems
-from ledgerloom.plans import checks, reports
+from ledgerloom.plans import reports
 from ledgerloom.plans.runs import run_store
 from ledgerloom.plans.warehouse import (
-    GOLD_SOURCES, Histories, backfill, gold_month, load_gold_month, report_for,
+    Histories, backfill, gold_month, load_gold_month, report_for,
 )
 from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, OPEN_DATE, TRANSACTIONS
 from ledgerloom.sources.feeds import load, register_sources, validate_feeds
-from tests.compare import duckdb_rows
 
 
 
