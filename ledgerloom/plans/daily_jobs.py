@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,9 +61,21 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
     quarantine_table = f"{table}_quarantine"
     if method == "replay" and pending:
         open_now = _open_versions(store, table)
-        versions, quarantined, _ = scd2_replay(open_now, snapshots, spec.keys, spec.tracked, pending, now=now)
-        _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
-        store.replace(quarantine_table, quarantined, part=f"applied={pending[0]}..{pending[-1]}")
+        wanted = snapshots.sparkSession.createDataFrame([(d,) for d in pending], "record_date date")
+        # One row per pending date: a size-bounded broadcast.
+        batches = snapshots.join(F.broadcast(wanted), "record_date", "left_semi")
+        clean, conflicts, quarantined = prepare_batch(batches, spec.keys, "record_date")
+        # Both the history and the quarantine writes need the prepared batch: prepare it once.
+        clean.persist(StorageLevel.MEMORY_AND_DISK)
+        conflicts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            versions, _, _ = scd2_replay(open_now, batches, spec.keys, spec.tracked, pending, now=now,
+                                         prepared=(clean, conflicts, quarantined))
+            _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
+            store.replace(quarantine_table, quarantined, part=f"applied={pending[0]}..{pending[-1]}")
+        finally:
+            clean.unpersist()
+            conflicts.unpersist()
     elif method == "stepwise":
         for d in pending:
             open_now = _open_versions(store, table)
