@@ -73,3 +73,23 @@ def test_month_end_accounts_from_daily_history_match_walk(spark, odd):
     assert all(r.snp_dt_mth_prtn == month for r in got)
     assert sorted(((r.acct_id, r.acct_no, r.product, r.sub_product, r.is_actv, r.retail_acct, r.holding_type,
                    r.acct_open_date) for r in got), key=repr) == expected
+
+
+def test_report_from_daily_history_matches_stepwise_histories(spark, odd):
+    from ledgerloom.plans.runs import run_store
+    from ledgerloom.plans.warehouse import backfill, gold_batch, report_for
+    from ledgerloom.schemas import SNAPSHOT_FEEDS, TRANSACTIONS
+    from ledgerloom.sources.feeds import load
+
+    month = dt.date(2026, 12, 1)
+    got = daily_jobs.customer_report_from_daily_history(spark, odd, month)
+    store = run_store(spark)
+    hist = {spec.name: daily_jobs.apply_snapshots(store, spec.history, spec, load(spark, odd, table), method="stepwise")
+            for table, spec in SNAPSHOT_FEEDS.items()}
+    hist["transactions"] = backfill(load(spark, odd, "transactions"), TRANSACTIONS)
+    gold = {t: gold_batch(t, hist[s], month) for t, s in (
+        ("monthly_customers", "customers"), ("monthly_accounts", "accounts"),
+        ("monthly_cust_acct", "cust_acct"), ("monthly_transactions", "transactions"))}
+    expected = report_for(gold)
+    assert got.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
