@@ -139,3 +139,28 @@ def account_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("__has_prev") & ~F.col("from_value").eqNullSafe(F.col("is_actv")))
     return flips.groupBy(F.trunc("record_date", "month").alias("month"), "from_value",
                          F.col("is_actv").alias("to_value")).agg(F.count(F.lit(1)).alias("changes"))
+
+
+def gold_key_checks(spark: SparkSession, data_dir: str, month=None) -> DataFrame:
+    """Unique and not-null checks on the business keys of the four gold batches of month M.
+
+    One row per (table, check): ``failures`` counts repeated key values
+    (unique) or rows with a NULL key part (not_null); ``passed`` when zero.
+    """
+    from ledgerloom.functions.dates import require_month
+    from ledgerloom.operators.quality import check_unique
+    from ledgerloom.plans.runs import load_feeds
+    from ledgerloom.plans.warehouse import GOLD_KEYS, MONTH, Histories, gold_month
+
+    month = require_month(month)
+    gold = gold_month(Histories(load_feeds(spark, data_dir)), month)
+    frames = []
+    for table, keys in GOLD_KEYS.items():
+        batch = gold[table]
+        dup = check_unique(batch, [MONTH] + keys).groupBy().agg(F.count(F.lit(1)).alias("failures"))
+        nulls = null_key_rows(batch, keys).groupBy().agg(F.count(F.lit(1)).alias("failures"))
+        for check, counted in (("unique", dup), ("not_null", nulls)):
+            frames.append(counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
+                                         F.lit(", ".join(keys)).alias("columns"), "failures",
+                                         (F.col("failures") == 0).alias("passed")))
+    return _union(frames)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the feed and history checks, used as test oracles."""
 
-from ledgerloom.plans.warehouse_sql import DIM_CUSTOMERS_CTE
+from ledgerloom.plans.warehouse_sql import ALL_GOLD, DIM_CUSTOMERS_CTE
 
 # Keys delivered more than once on one record date.
 FEED_DUPLICATE_KEYS_SQL = """
@@ -110,3 +110,25 @@ seq AS (SELECT acct_id, record_date, is_actv,
 SELECT CAST(date_trunc('month', record_date) AS DATE) AS month, prev AS from_value, is_actv AS to_value,
        count(*) AS changes
 FROM seq WHERE prev_date IS NOT NULL AND prev IS DISTINCT FROM is_actv GROUP BY 1, 2, 3"""
+
+
+def _gold_checks(table: str, cte: str, keys: list[str]) -> str:
+    key_list = ", ".join(keys)
+    null_test = " OR ".join(f"{k} IS NULL" for k in keys)
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return f"""SELECT '{table}' AS table_name, 'unique' AS "check", '{key_list}' AS columns,
+       (SELECT count(*) FROM (SELECT 1 FROM {cte} WHERE {nonnull} GROUP BY snp_dt_mth_prtn, {key_list}
+                              HAVING count(*) > 1)) AS failures
+UNION ALL
+SELECT '{table}', 'not_null', '{key_list}', (SELECT count(*) FROM {cte} WHERE {null_test})"""
+
+
+# Unique and not-null key checks on the default month's gold batches.
+GOLD_KEY_CHECKS_SQL = ALL_GOLD + """
+SELECT *, failures = 0 AS passed FROM (
+""" + "\nUNION ALL\n".join([
+    _gold_checks("monthly_customers", "mc", ["cust_id"]),
+    _gold_checks("monthly_accounts", "ma", ["acct_id"]),
+    _gold_checks("monthly_cust_acct", "ml", ["cust_id", "acct_id"]),
+    _gold_checks("monthly_transactions", "mt", ["acct_id", "tran_type"]),
+]) + ")"
