@@ -63,7 +63,7 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
         open_now = _open_versions(store, table)
         wanted = snapshots.sparkSession.createDataFrame([(d,) for d in pending], "record_date date")
         # One row per pending date: a size-bounded broadcast.
-        batches = snapshots.join(F.broadcast(wanted), "record_date", "left_semi")
+        batches = snapshots.join(F.broadcast(wanted), "record_date", "left_semi").select(*spec.columns)
         clean, conflicts, quarantined = prepare_batch(batches, spec.keys, "record_date")
         # Both the history and the quarantine writes need the prepared batch: prepare it once.
         clean.persist(StorageLevel.MEMORY_AND_DISK)

@@ -121,3 +121,14 @@ def test_history_intervals_are_sound(spark, odd):
                       & (F.col("a.valid_to") >= F.col("b.valid_from")))
     assert overlaps.count() == 0
     assert hist.filter(F.col("acct_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("job,spec", [("dim_customers_daily_apply", "customers"),
+                                      ("dim_accounts_daily_apply", "accounts"),
+                                      ("bridge_cust_acct_daily_apply", "cust_acct")])
+def test_daily_history_column_layout(spark, sf0001, job, spec):
+    from ledgerloom.schemas import FEEDS, HISTORY_COLUMNS
+
+    for method in ("replay", "stepwise"):
+        df = getattr(D, job)(spark, sf0001, method=method)
+        assert df.columns == FEEDS[spec].columns + HISTORY_COLUMNS
