@@ -41,7 +41,7 @@ _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Integer arrays of one length as compressed bytes, byte planes apart."""
-    planes = [a.view(np.uint8).reshape(len(a), -1).T for a in arrays]
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T for a in arrays]
     raw = np.concatenate(planes).tobytes() if len(arrays[0]) else b""
     return len(arrays[0]).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
 
@@ -144,7 +144,7 @@ def _shared_hashes(key: tuple, table: pa.Table) -> pa.Table:
     parts = [np.cumsum(unpack(b, np.uint64)[0]) for b in table["hashes"].to_pylist()]
     sizes = [len(p) for p in parts]
     values, source = np.concatenate(parts), np.repeat(np.arange(len(parts)), sizes)
-    hashes, order = values >> np.uint64(1), None
+    hashes = values >> np.uint64(1)
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
     same = ordered[1:] == ordered[:-1]
@@ -340,6 +340,17 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int =
         _cut, f"row {kind}, kept binary, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>")
 
 
+def _remaining(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The texts without their removed runs, each stretch between them decoded on its own."""
+    out = []
+    for text, runs in zip(texts.to_pylist(), removed.to_pylist()):
+        if text and runs:
+            edges = [0, *[e for r in runs for e in (r["start"], r["end"])], len(text)]
+            text = b"".join(text[a:b].decode(errors="ignore").encode() for a, b in zip(edges[::2], edges[1::2]))
+        out.append(text)
+    return pa.array(out, pa.binary()).cast(pa.string())
+
+
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with repeated passages cut from the texts.
 
@@ -347,7 +358,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     null; a text that was copied in full becomes empty, and its row stays.
     """
     left = repeated_passages(docs, window)
-    text = F.when(F.col("row.text").isNotNull(), F.decode(F.col("kept"), F.lit("UTF-8")))
+    text = F.arrow_udf(_remaining, "string")(F.col("row.text").cast("string").cast("binary"), F.col("removed"))
     return left.withColumn("text", text).select(
         *[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
