@@ -5,7 +5,7 @@ doc_id is removed.  Finding them is a suffix-array question: which suffixes
 agree in their first ``window`` bytes?  The corpus is far too large for one
 array, so suffixes are dealt into buckets and one bucket is sorted at a time:
 
-1. A cover sample is drawn from each text: in every window, the 16 bytes with
+1. A cover sample is drawn from each text: in every window, the 24 bytes with
    the smallest hash.  Equal windows hold the same sample at the same offset
    wherever they stand, which is what a difference cover is for.
 2. Sample hashes alone are compared first.  Text around a sample that no other
@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.tables import carried, read_table
 
 WINDOW = 50
-SAMPLE = 16
+#: Long enough that few samples agree by chance.
+SAMPLE = 24
 #: Text per block of documents and per bucket of samples.  Each is the working set of one task.
-BLOCK_BYTES = 8 << 20
-BUCKET_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 _STRIDE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
@@ -62,8 +63,10 @@ class Block:
     def __init__(self, table: pa.Table):
         order = table.select(["id", "text"]).append_column("n", pa.array(np.arange(len(table)))) \
             .sort_by([("id", "ascending"), ("text", "ascending")])
-        self.table = table.take(order["n"])
-        texts = [t or b"" for t in order["text"].to_pylist()]
+        self.table = table.select(["row"]).take(order["n"])
+        texts = order["text"].to_pylist()
+        self.missing = [t is None for t in texts]
+        texts = [t or b"" for t in texts]
         self.ids = np.array([np.iinfo(np.int64).max if i is None else i for i in order["id"].to_pylist()], np.int64)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.starts = np.r_[0, self.ends[:-1]].astype(np.int64)
@@ -85,9 +88,11 @@ def cover_samples(block: Block, window: int) -> tuple[np.ndarray, ...]:
     found = []
     for at in range(0, size, _STRIDE):
         stop = min(at + _STRIDE, size)
-        reach = min(stop + span - 1, len(words) - 8)
+        reach = min(stop + span - 1, len(words) - 16)
         key = words[at:reach] * _MIX[0]
         key ^= words[at + 8:reach + 8] * _MIX[1]
+        key ^= key >> np.uint64(31)
+        key += words[at + 16:reach + 16] * _MIX[1]
         key ^= key >> np.uint64(29)
         key *= _MIX[2]
         key ^= key >> np.uint64(32)
@@ -109,7 +114,10 @@ def cover_samples(block: Block, window: int) -> tuple[np.ndarray, ...]:
     begins = np.r_[True, spot[1:] != spot[:-1]]  # a sample may cover windows on both sides of a stride's edge
     ends = np.r_[begins[1:], True] if len(spot) else begins[:0]
     begins = begins[:len(spot)]
-    return spot[begins], key[begins] >> np.uint64(16), first[begins], last[ends]
+    # Samples have small hashes by choice; mixed once more, they fill all buckets alike.
+    spread = key[begins] * _MIX[1]
+    spread ^= spread >> np.uint64(32)
+    return spot[begins], spread * _MIX[0] >> np.uint64(16), first[begins], last[ends]
 
 
 def _bucket_edges(buckets: int) -> np.ndarray:
@@ -160,10 +168,12 @@ def _shared_hashes(key: tuple, table: pa.Table) -> pa.Table:
 def _surroundings(block: Block, spot: np.ndarray, first: np.ndarray, last: np.ndarray, window: int) -> np.ndarray:
     """The bytes that the windows around each sample cover, aligned on the sample; others are zero."""
     before = window - SAMPLE
-    columns = np.arange(-before, window)
-    places = spot[:, None] + columns
-    covered = (places >= first[:, None]) & (places < (last + window)[:, None])
-    return np.where(covered, block.data[np.where(covered, places, 0)], np.uint8(0))
+    out = np.zeros((len(spot), before + window), np.uint8)
+    for column in range(out.shape[1]):
+        place = spot + (column - before)
+        covered = np.flatnonzero((place >= first) & (place < last + window))
+        out[covered, column] = block.data[place[covered]]
+    return out
 
 
 def _row_hashes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -288,36 +298,44 @@ def _resolve(window: int):
     return run
 
 
-def _cut(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
-    """The block's rows with what is left of each text."""
-    block = Block(texts)
-    size = int(block.ends[-1]) if len(block.ends) else 0
-    depth = np.zeros(size + 1, np.int64)
-    for blob in found["spans"].to_pylist():
-        if blob:
-            starts, ends = unpack(blob, np.int64, np.int64)
-            depth += np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    gone = np.cumsum(depth)[:-1] > 0
-    kept, removed, spans = [], [], []
-    for start, end in zip(block.starts, block.ends):
-        mask = gone[start:end]
-        edge = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0))
-        kept.append(block.data[start:end][~mask].tobytes())
-        removed.append(int(mask.sum()))
-        spans.append([{"start": int(a), "end": int(b)} for a, b in zip(edge[::2], edge[1::2])])
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    return pa.table({"row": block.table["row"], "kept": pa.array(kept, pa.binary()),
-                     "n_bytes": pa.array(block.ends - block.starts), "n_removed": pa.array(removed, pa.int64()),
-                     "removed": pa.array(spans, kind)})
+def _cut(whole_characters: bool):
+    def run(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
+        """The block's rows with what is left of each text."""
+        block = Block(texts)
+        size = int(block.ends[-1]) if len(block.ends) else 0
+        spans = [unpack(b, np.int64, np.int64) for b in found["spans"].to_pylist() if b]
+        gone = np.zeros(size, bool)
+        if spans:
+            starts, ends = (np.concatenate(x) for x in zip(*spans))
+            depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+            gone = np.cumsum(depth)[:-1] > 0
+        kept, counts, removed = [], [], []
+        for start, end, missing in zip(block.starts, block.ends, block.missing):
+            mask, data = gone[start:end], block.data[start:end]
+            edge = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0))
+            if whole_characters and len(edge):
+                stay = np.r_[0, edge, end - start].reshape(-1, 2)
+                left = b"".join(data[a:b].tobytes().decode(errors="ignore").encode() for a, b in stay)
+            else:
+                left = data[~mask].tobytes()
+            kept.append(None if missing else left)
+            counts.append(int(mask.sum()))
+            removed.append([{"start": int(a), "end": int(b)} for a, b in edge.reshape(-1, 2)])
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        return pa.table({"row": block.table["row"], "kept": pa.array(kept, pa.binary()),
+                         "n_bytes": pa.array(block.ends - block.starts), "n_removed": pa.array(counts, pa.int64()),
+                         "removed": pa.array(removed, kind)})
+    return run
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
-                      bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Each row of ``docs(doc_id, text)`` as ``row``, with what is left of its text.
+                      bucket_bytes: int = BUCKET_BYTES, whole_characters: bool = False) -> DataFrame:
+    """Each row of ``docs(doc_id, text)`` as ``row`` without its text, and what is left of that.
 
-    ``kept`` holds the remaining UTF-8 bytes, ``n_bytes`` and ``n_removed`` count
-    bytes before and removed, and ``removed`` lists the maximal removed runs.
-    ``window`` may be 17 to 255 bytes.  A null text counts as empty.  Rows that
+    ``kept`` holds the remaining UTF-8 bytes, without any character of which a
+    part is gone if ``whole_characters`` is set.  ``n_bytes`` and ``n_removed``
+    count bytes before and removed, and ``removed`` lists the maximal removed runs.
+    ``window`` may be 25 to 255 bytes.  A null text stays null and holds nothing.  Rows that
     repeat a doc_id are one document to each other: neither removes anything
     from the other.  A row without doc_id counts as later than all others.
     An empty table gives an empty result.
@@ -326,8 +344,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int =
         raise ValueError(f"window must be over {SAMPLE} and at most 255 bytes")
     total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     n_blocks, n_buckets = 1 + total // block_bytes, 1 + total // bucket_bytes
+    rest = [F.col(f"row.`{c}`") for c in docs.columns if c != "text"]
     rows = carried(docs, id="doc_id", text="text").select(
-        "row", F.col("id").cast("long"), F.col("text").cast("string").cast("binary"),
+        F.struct(*rest).alias("row"), F.col("id").cast("long"), F.col("text").cast("string").cast("binary"),
         F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"))
     blocks = rows.groupBy("block")
     hashes = blocks.applyInArrow(_sample_hashes(window, n_buckets), "bucket long, block long, hashes binary")
@@ -337,18 +356,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int =
     found = entries.groupBy("bucket").applyInArrow(_resolve(window), "block long, spans binary")
     kind = rows.schema["row"].dataType.simpleString()
     return blocks.cogroup(found.groupBy("block")).applyInArrow(
-        _cut, f"row {kind}, kept binary, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>")
-
-
-def _remaining(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    """The texts without their removed runs, each stretch between them decoded on its own."""
-    out = []
-    for text, runs in zip(texts.to_pylist(), removed.to_pylist()):
-        if text and runs:
-            edges = [0, *[e for r in runs for e in (r["start"], r["end"])], len(text)]
-            text = b"".join(text[a:b].decode(errors="ignore").encode() for a, b in zip(edges[::2], edges[1::2]))
-        out.append(text)
-    return pa.array(out, pa.binary()).cast(pa.string())
+        _cut(whole_characters), f"row {kind}, kept binary, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>")
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -357,14 +365,13 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A character that loses one of its bytes goes as a whole.  Null texts stay
     null; a text that was copied in full becomes empty, and its row stays.
     """
-    left = repeated_passages(docs, window)
-    text = F.arrow_udf(_remaining, "string")(F.col("row.text").cast("string").cast("binary"), F.col("removed"))
-    return left.withColumn("text", text).select(
-        *[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    left = repeated_passages(docs, window, whole_characters=True)
+    return left.select(*[F.col("kept").cast("string").alias(c) if c == "text" else F.col(f"row.`{c}`").alias(c)
+                         for c in docs.columns])
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes, bytes and runs removed as repeats of earlier documents, digest of the rest."""
     left = repeated_passages(read_table(spark, data_dir, "documents"))
     return left.select("row.doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))

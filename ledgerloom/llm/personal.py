@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.spans import SPAN_SQL, Span, apart, digest_function, digest_sql, list_function, ordered
-from ledgerloom.llm.tables import carried, read_table
+from ledgerloom.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -148,9 +148,7 @@ def mask_personal(docs: DataFrame) -> DataFrame:
     and empty texts stay as they are, and so do all other columns and rows.
     """
     masked = F.arrow_udf(_masked, "string")
-    return carried(docs, text="text").select(
-        "row", masked(F.col("text").cast("string")).alias("text")).select(
-        *[F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    return docs.withColumn("text", masked(F.col("text").cast("string")))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -222,8 +222,8 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     them across the cluster to meet their verdict.
     """
     cutoffs = fit_cutoffs(_measured_table(docs), labels)
-    rows = carried(docs, text="text", lang="lang").withColumn("m", measures("text"))
-    return rows.filter(passes(cutoffs)).select("row.*")
+    rows = carried(docs).withColumn("m", measures("row.text"))
+    return rows.filter(passes(cutoffs, "row.lang")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def plain_removal(texts, window=50):
 def test_repeated_passages_match_a_plain_search(spark, block_bytes):
     texts = made_up_texts()
     found = passages.repeated_passages(docs_of(spark, texts), block_bytes=block_bytes, bucket_bytes=4 * block_bytes).select(
-        "row.text_id", "n_removed", F.size("removed"), F.sha2("kept", 256)).collect()
+        "row.text_id", "n_removed", F.size("removed"), F.sha2(F.coalesce("kept", F.lit(b"")), 256)).collect()
     assert {r[0]: tuple(r[1:]) for r in found} == dict(enumerate(plain_removal(texts)))
 
 
