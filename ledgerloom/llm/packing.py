@@ -31,24 +31,50 @@ BATCH_TOKENS = 4_000_000
 class WordEncoder:
     """Ids of whole texts, with the ids of each distinct word worked out once.
 
-    The vocabulary drops white space and never joins what white space parts, so
-    a text's ids are those of its words in a row.
+    The vocabulary drops case and white space and never joins what white space
+    parts, nor letters with the signs after them.  So a text's ids are those of
+    its words in a row, and a word's are those of its letters and signs.
     """
 
+    #: Signs that are split off the end of a word.
+    SIGNS = b"!#$%&*,-./:;=?@_~)"
+    _LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, parts: list[bytes]) -> None:
+        """Words of letters go to the tokenizer as one text, whose ids tell where each word closes."""
+        texts = [p.decode() for p in parts]
+        plain = [t for t in texts if t.isalpha()]
+        for at in range(0, len(plain), 1000):
+            group = plain[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(group), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.closes[ids]) + 1
+            if len(ends) == len(group):
+                self.known.update((w.encode(), ids[a:b].tobytes()) for w, a, b in zip(group, [0, *ends[:-1]], ends))
+        rest = [t for t in texts if t.encode() not in self.known]
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update((t.encode(), np.array(e.ids, "<u4").tobytes()) for t, e in zip(rest, found))
+
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        words = [t.split() for t in texts]
-        new = list({w for ws in words for w in ws} - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+        # Control strings such as <|endoftext|> are known by their exact case.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        new, split = {w for ws in words for w in ws} - self.known.keys(), {}
+        for word in new:
+            stem = word.rstrip(self.SIGNS)
+            if len(stem) < len(word) and stem and stem[-1] in self._LETTERS:
+                split[word] = stem, word[len(stem):]
+        parts = (new - split.keys()) | {p for pair in split.values() for p in pair}
+        self._learn(list(parts - self.known.keys()))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in split.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
 
 
