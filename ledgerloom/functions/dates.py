@@ -40,23 +40,9 @@ def require_month(month: dt.date | str | None, today: dt.date | None = None) ->
     return d
 
 
-def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    """First days of every month from ``first`` to ``last`` inclusive."""
-    out, m = [], month_start(first)
-    while m <= last:
-        out.append(m)
-        m = add_months(m, 1)
-    return out
-
-
 def parse_iso_date(text: Column) -> Column:
     """Date from text that is exactly yyyy-MM-dd and a real calendar day, else NULL.
 
     ``try_cast`` alone also accepts '2024', '2024-01' and timestamps.
     """
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
-
-
-def first_of_month(d: Column) -> Column:
-    """First day of the month of ``d`` as a DATE (``date_trunc`` gives a timestamp)."""
-    return F.trunc(d, "month")

@@ -28,14 +28,3 @@ def row_hash(columns: Sequence[str]) -> Column:
 def with_row_hash(df: DataFrame, check_cols: Sequence[str], name: str = "row_hash") -> DataFrame:
     """Append the fingerprint of ``check_cols`` as column ``name``."""
     return df.withColumn(name, row_hash(check_cols))
-
-
-def null_safe_equal(left: DataFrame | None, right: DataFrame | None, columns: Sequence[str],
-                    left_prefix: str = "", right_prefix: str = "") -> Column:
-    """True when every column pair is equal, NULL counting as equal to NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        lc = F.col(left_prefix + c) if left is None else left[left_prefix + c]
-        rc = F.col(right_prefix + c) if right is None else right[right_prefix + c]
-        cond = cond & lc.eqNullSafe(rc)
-    return cond

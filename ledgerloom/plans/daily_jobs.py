@@ -2,14 +2,15 @@
 
 ``apply_snapshots`` is the production entry: it applies every snapshot date
 later than the last one committed to the store, in date order, and commits the
-next history once (never half-applied).  A stopped run restarts from the last
-committed date; asking for a date earlier than that is an error.  The stored
+next history once per date (never half-applied).  Rows set aside are written
+before the history of their date, so a stopped run restarts from the last
+committed date without losing any; asking for a date earlier than that is an error.  The stored
 history keeps open versions apart from closed ones, so each apply rewrites only
 the open set and appends what it closed.
 
-Two methods give the same history: ``"replay"`` computes all pending dates in
-one pass (one shuffle, whatever the number of dates); ``"stepwise"`` applies
-and commits one date at a time.
+Two methods give the same history: ``"stepwise"``, the default, applies and
+commits one date at a time; ``"replay"`` computes a backlog of dates in one pass
+and commits them together.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def _pending(store: TableStore, table: str, all_dates: list[dt.date],
 
 
 def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: DataFrame,
-                    dates: Sequence[dt.date] | None = None, method: str = "replay",
+                    dates: Sequence[dt.date] | None = None, method: str = "stepwise",
                     now: dt.datetime | None = None) -> DataFrame:
     """Apply pending snapshot dates to the stored history ``table``; return the whole history.
 
@@ -71,8 +72,8 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
         try:
             versions, _, _ = scd2_replay(open_now, batches, spec.keys, spec.tracked, pending, now=now,
                                          prepared=(clean, conflicts, quarantined))
-            _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
             store.replace(quarantine_table, quarantined, part=f"applied={pending[0]}..{pending[-1]}")
+            _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
         finally:
             clean.unpersist()
             conflicts.unpersist()
@@ -82,8 +83,8 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
             if open_now is None:
                 open_now = empty_history(snapshots)
             after, _, quarantined = scd2_apply(open_now, snapshots, spec.keys, spec.tracked, d, now=now)
-            _commit(store, table, after, d, str(d))
             store.replace(quarantine_table, quarantined, part=f"applied={d}")
+            _commit(store, table, after, d, str(d))
     elif method != "replay":
         raise ValueError(f"unknown method {method!r}")
     history = store.read(table)
@@ -110,25 +111,25 @@ def _daily_job(spark, data_dir, feed, spec, store, method):
 
 
 def dim_customers_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                              method: str = "replay") -> DataFrame:
+                              method: str = "stepwise") -> DataFrame:
     """Customer history maintained from full daily snapshots, all dates in order."""
     return _daily_job(spark, data_dir, "customer_snapshots", CUSTOMERS, store, method)
 
 
 def dim_accounts_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                             method: str = "replay") -> DataFrame:
+                             method: str = "stepwise") -> DataFrame:
     """Account history maintained from full daily snapshots, all dates in order."""
     return _daily_job(spark, data_dir, "account_snapshots", ACCOUNTS, store, method)
 
 
 def bridge_cust_acct_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                 method: str = "replay") -> DataFrame:
+                                 method: str = "stepwise") -> DataFrame:
     """Customer-account link history maintained from full daily snapshots."""
     return _daily_job(spark, data_dir, "link_snapshots", CUST_ACCT, store, method)
 
 
 def fact_transactions_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                  method: str = "replay") -> DataFrame:
+                                  method: str = "stepwise") -> DataFrame:
     """Transaction history in daily mode: each landing date's slice is that day's full batch.
 
     Keys absent from a day's slice are soft-deleted, as daily mode does for
@@ -176,7 +177,7 @@ def snapshot_batch_quarantine(spark: SparkSession, data_dir: str, store: TableSt
         _, _, quarantined = prepare_batch(snaps, spec.keys, "record_date")
         store.replace(f"{table}_quarantine", quarantined)
         rows = store.read(f"{table}_quarantine")
-        key = F.concat_ws("\u0001", *[F.col(k) for k in spec.keys])
+        key = F.struct(*spec.keys)
         frames.append(rows.groupBy("record_date", "reason").agg(
             F.count(F.lit(1)).alias("bad_rows"),
             F.count_distinct(F.when(F.col("reason") != "null_key", key)).alias("bad_keys"),

@@ -22,11 +22,14 @@ from ledgerloom.streaming.jobs import ingest_transactions_json
 
 
 def run_month(spark: SparkSession, data_dir: str, month: dt.date | None = None,
-              store: TableStore | None = None) -> DataFrame:
-    """Run the whole monthly job for month M (default: last month); return the report for M."""
+              store: TableStore | None = None, reset: bool = False) -> DataFrame:
+    """Run the whole monthly job for month M (default: last month); return the report for M.
+
+    ``reset`` starts the ingest bookmark anew, so every landed document is converted again.
+    """
     store = store or run_store(spark)
     month = require_month(month)
-    ingested = ingest_transactions_json(spark, data_dir, store)
+    ingested = ingest_transactions_json(spark, data_dir, store, reset)
     register_bronze_sources(spark, data_dir).collect()
     feeds = load_feeds(spark, data_dir)
     feeds["transactions"] = feeds["transactions"].unionByName(ingested)

@@ -25,3 +25,10 @@ def run_store(spark: SparkSession, name: str | None = None) -> TableStore:
 
 def load_feeds(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:
     return {n: load(spark, data_dir, n) for n in (names or FEEDS)}
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to a run's own table and read back, for steps that read it several times."""
+    store = run_store(df.sparkSession)
+    store.replace("features", df)
+    return store.read("features", df.schema)

@@ -143,12 +143,12 @@ def sampled_transaction_audit(spark: SparkSession, data_dir: str, seed: int = 20
 
     A row is kept when a hash of the seed, its file and its row index within
     the file falls under the threshold: the same seed and files give the same
-    sample however the files are split into tasks or re-run after a loss, and
+    sample wherever the folder lies and however the files are split into tasks or re-run after a loss, and
     identical copies of a row are decided independently, with no shuffle.
     """
     rows = _txns(spark, data_dir)
     cols = rows.columns
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     scale = 1 << 24
     kept = rows.filter(F.pmod(h, F.lit(scale)) < F.lit(int(round(fraction * scale))))
     return kept.select(*cols)

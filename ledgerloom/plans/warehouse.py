@@ -180,16 +180,19 @@ def report_for(gold: dict[str, DataFrame]) -> DataFrame:
                            gold["monthly_accounts"], gold["monthly_transactions"])
 
 
-def load_gold_month(store: TableStore, table: str, batch: DataFrame, month: dt.date) -> DataFrame:
+def load_gold_month(store: TableStore, table: str, batch: DataFrame, month: dt.date,
+                    nulls_match: bool = True) -> DataFrame:
     """Keyed delete+insert of one month's batch into a gold table; other months untouched.
 
-    Rows of the month whose key is in the batch are replaced, others stay.
+    Rows of the month whose key is in the batch are replaced, others stay; with
+    ``nulls_match`` that holds for keys with NULL parts too, so a month can be
+    loaded again without change.
     The new month is written as a new version of that month's part, so the
     old one stays readable until the commit and the month is never half-loaded.
     """
     part = part_name(MONTH, month)
     existing = store.read(table, parts=[part])
-    content = batch if existing is None else delete_insert(existing, batch, GOLD_KEYS[table])
+    content = batch if existing is None else delete_insert(existing, batch, GOLD_KEYS[table], nulls_match)
     store.replace(table, content, part=part)
     return store.read(table, parts=[part])
 

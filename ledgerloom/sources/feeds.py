@@ -35,30 +35,9 @@ def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer tasks than there are cores.
-
-    A table landed as a few large unsplittable files (one row group each) is
-    read by a few tasks; every narrow step after the scan then runs on those
-    few cores.  Such a scan is redistributed round-robin (Spark sorts before a
-    round-robin repartition, so a retried task gets the same rows).  A scan
-    that already has enough splits, as every large table does, is returned
-    unchanged.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table of ``data_dir`` by name with its declared schema, spread over the cores."""
-    return spread(read_feed(spark, feed_path(data_dir, name), feed_schema(name)))
-
-
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON documents, one per row, in a single text column ``json_payload``."""
-    return spark.read.schema(PAYLOADS_SCHEMA).parquet(path)
+    """Read one landed table of ``data_dir`` by name with its declared schema."""
+    return read_feed(spark, feed_path(data_dir, name), feed_schema(name))
 
 
 def schema_differences(actual: T.StructType, declared: T.StructType) -> tuple[int, int, int]:
@@ -71,14 +50,6 @@ def schema_differences(actual: T.StructType, declared: T.StructType) -> tuple[in
     return missing, extra, mistyped
 
 
-VALIDATION_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("missing_columns", T.IntegerType()),
-    T.StructField("extra_columns", T.IntegerType()),
-    T.StructField("mistyped_columns", T.IntegerType()),
-])
-
-
 def validate_feeds(spark: SparkSession, paths: dict[str, str],
                    declared: dict[str, T.StructType] | None = None) -> DataFrame:
     """Compare each landed feed's stored schema with its declared one.
@@ -115,9 +86,9 @@ def register_sources(spark: SparkSession, paths: dict[str, str], only: Iterable[
     """Drop and recreate a catalog table over each feed's files with its declared schema.
 
     The tables are external: dropping one leaves its files in place.  ``only``
-    names the source group or individual feeds to register.  A feed whose
-    stored columns conflict with the declaration is refused (ValueError) after
-    the valid ones are registered.  Returns one row per registered table with
+    names the source group or individual feeds to register.  A feed with
+    missing, extra or mistyped columns is refused (ValueError) after the valid
+    ones are registered.  Returns one row per registered table with
     the number of rows read through it.
     """
     wanted = set(only) if only is not None else None
@@ -128,9 +99,7 @@ def register_sources(spark: SparkSession, paths: dict[str, str], only: Iterable[
         if wanted is not None and name not in wanted:
             continue
         schema = feed_schema(name)
-        stored = spark.read.parquet(path).schema
-        stored_types = {f.name: f.dataType for f in stored.fields}
-        if any(f.name in stored_types and stored_types[f.name] != f.dataType for f in schema.fields):
+        if any(schema_differences(spark.read.parquet(path).schema, schema)):
             refused.append(name)
             continue
         qualified = f"{database}.{name}" if database else name
@@ -139,7 +108,7 @@ def register_sources(spark: SparkSession, paths: dict[str, str], only: Iterable[
         frames.append(spark.table(qualified).groupBy().count().select(
             F.lit(name).alias("table_name"), F.col("count").cast("long").alias("row_count")))
     if refused:
-        raise ValueError(f"stored columns conflict with the declared schema: {', '.join(refused)}")
+        raise ValueError(f"stored columns differ from the declared schema: {', '.join(refused)}")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

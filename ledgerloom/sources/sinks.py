@@ -7,15 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.history import null_safe_join
 
-def delete_insert(existing: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def delete_insert(existing: DataFrame, batch: DataFrame, keys: Sequence[str],
+                  nulls_match: bool = False) -> DataFrame:
     """Rows of ``existing`` whose key is not in ``batch``, plus the whole batch.
 
-    Keys match with plain equality, as tuples: a NULL key part matches nothing,
-    so such rows are never deleted.  Existing rows whose key left the batch stay.
+    Keys match as tuples.  With plain equality a NULL key part matches nothing,
+    so such rows are never deleted; with ``nulls_match`` NULL matches NULL and
+    the same batch can be loaded again without adding rows.  Existing rows whose
+    key left the batch stay.
     """
     batch_keys = batch.select(*keys).distinct()
-    kept = existing.join(batch_keys, list(keys), "left_anti").select(*existing.columns)
+    kept = null_safe_join(existing, batch_keys, keys, "left_anti") if nulls_match \
+        else existing.join(batch_keys, list(keys), "left_anti")
+    kept = kept.select(*existing.columns)
     return kept.unionByName(batch)
 
 

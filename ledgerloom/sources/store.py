@@ -154,10 +154,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths.values())
 
-    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
-        df = self.read(table, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
 
 def part_name(column: str, value) -> str:
     """Folder-style part name for one value of a partition column."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.history import month_end_snapshot, month_end_snapshots
 from ledgerloom.operators.quality import interval_problems
-from ledgerloom.plans import reports
+from ledgerloom.plans import history_jobs, reports
 from ledgerloom.plans.runs import run_store
 from ledgerloom.plans.warehouse import (
     Histories, backfill, gold_month, load_gold_month, report_for,
@@ -89,11 +89,17 @@ def test_keyed_delete_insert_keeps_other_months_and_departed_keys(spark, odd):
     assert before.exceptAll(after_feb).count() == 0 and after_feb.exceptAll(before).count() == 0
     jan_rows = table.filter(F.col("snp_dt_mth_prtn") == F.lit(jan))
     expected = batch.drop("last_updated_at")
-    # Keys that left the smaller batch stay; keys in it are replaced; NULL keys are never deleted.
-    nulls = expected.filter(F.col("cust_id").isNull()).count()
-    assert jan_rows.count() == expected.count() + smaller.filter(F.col("cust_id").isNull()).count()
-    assert jan_rows.dropna(subset=["cust_id"]).exceptAll(expected.dropna(subset=["cust_id"])).count() == 0
-    assert jan_rows.filter(F.col("cust_id").isNull()).count() >= nulls
+    # Keys that left the smaller batch stay and keys in it are replaced.
+    assert jan_rows.exceptAll(expected).count() == 0 and expected.exceptAll(jan_rows).count() == 0
+
+
+@pytest.mark.parametrize("job", ["monthly_customers_load", "monthly_accounts_load", "monthly_cust_acct_load",
+                                 "monthly_transactions_load"])
+def test_loading_a_month_again_changes_nothing(spark, odd, job):
+    store, month = run_store(spark), dt.date(2026, 6, 1)
+    first = getattr(history_jobs, job)(spark, odd, month, store).drop("last_updated_at").collect()
+    again = getattr(history_jobs, job)(spark, odd, month, store).drop("last_updated_at").collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
 
 
 def test_failed_write_leaves_previous_version_readable(spark, odd):
@@ -147,8 +153,8 @@ def test_schema_validation_and_registration(spark, tmp_path, sf0001):
     assert got["cust_acct"] == (0, 0, 0, good.count(), True)
     with pytest.raises(ValueError):
         register_sources(spark, paths)
-    counts = {r.table_name: r.row_count for r in register_sources(spark, paths, only=["accounts", "cust_acct"]).collect()}
-    assert counts == {"accounts": accts.count(), "cust_acct": good.count()}
-    assert spark.table("accounts").filter(F.col("sub_product").isNotNull()).count() == 0
+    with pytest.raises(ValueError):
+        register_sources(spark, paths, only=["accounts", "cust_acct"])
+    assert spark.table("cust_acct").count() == good.count()
     again = register_sources(spark, {"cust_acct": paths["cust_acct"]}).collect()
     assert again[0].row_count == good.count() and os.path.exists(paths["cust_acct"])

@@ -52,6 +52,15 @@ def test_anomaly_score_flags_a_spike(spark):
     assert flagged == ["TX"]
 
 
+def test_every_amount_gets_a_score(spark):
+    # Made-up accounts with one, two and three transactions, and one without an account.
+    d = dt.date(2025, 1, 1)
+    rows = [(d, f"T{a}{k}", a, "Debit", 10.0 * k + 1, d) for a, n in (("A", 1), ("B", 2), ("C", 3), (None, 1)) for k in range(n)]
+    rows += [(d, "T", "A", None, 5.0, d), (d, "N", "A", "Debit", None, d)]
+    scored = amount_anomalies(spark.createDataFrame(rows, TRANSACTIONS.schema)).collect()
+    assert len(scored) == 8 and all(r.anomaly_score is not None and r.anomaly_score >= 0 for r in scored)
+
+
 def test_deactivation_model_beats_chance_on_held_out_month(spark):
     # Made-up accounts: those without activity are flagged inactive the next month.
     months = [dt.date(2025, m, 1) for m in range(1, 8)]

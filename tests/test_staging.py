@@ -83,7 +83,7 @@ def test_upsert_is_idempotent_and_quarantines_null_ids(spark, sf0001):
     assert first.groupBy("transaction_id").count().filter("count > 1").count() == 0
     staged = staging.stage_payloads(spark.read.parquet(f"{sf0001}/transactions_json.parquet"))
     assert first.count() == staged.select("transaction_id").dropna().distinct().count()
-    assert store.read("stg_transactions_quarantine").count() == 2 * staged.filter("transaction_id IS NULL").count()
+    assert store.read("stg_transactions_quarantine").count() == staged.filter("transaction_id IS NULL").count()
 
 
 def test_typed_transactions_appends(spark, sf0001):
@@ -101,3 +101,15 @@ def test_starter_key_checks(spark):
     assert check_not_null(starter, "id").count() == 1
     view = starter.filter(F.col("id") == 1)
     assert check_unique(view, ["id"]).count() == 0 and check_not_null(view, "id").count() == 0
+
+
+def test_text_after_a_document_is_unparseable_and_numbers_keep_their_text(spark):
+    docs = ['{"tran_id":"T1"} trailing', '{"tran_id":"T1"}{"tran_id":"T2"}', ' {"tran_id":1.50,"acct_id":1e3,"tran_type":10.0} ',
+            '{"meta":{"tran_id":7.0},"tran_id":7.00}']
+    table = payloads(spark, docs)
+    assert [r.r for r in table.select(staging.quarantine_reason(F.col("json_payload")).alias("r")).collect()][:2] == [
+        "unparseable", "unparseable"]
+    assert [tuple(r)[:3] for r in staging.stage_payloads(table).collect()] == [
+        (None, None, None), (None, None, None), ("1.50", "1e3", "10.0"), ("7.00", None, None)]
+    bronze, rejects = staging.bronze_from_payloads(table)
+    assert bronze.count() == 2 and rejects.count() == 2
