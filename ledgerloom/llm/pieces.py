@@ -28,7 +28,11 @@ DROPOUT = 0.1
 SEED = 7
 #: Ways in which one word may be cut across the corpus; a document uses one of them throughout.
 VARIANTS = 2
-REMEMBERED_WORDS = 500_000
+#: Words a worker remembers per variant; when there are more, those not met since the last time are dropped.
+REMEMBERED_WORDS = 90_000
+#: Rows that are coded at a time.
+SLICE_ROWS = 500
+SIGNS = "!#$%&*,-./:;=?@_|)"
 SPACE = "▁"
 #: Spaces lead the word after them; no merge crosses from a word into spaces or over a line's end.
 _CHUNK = re.compile("\n+| *[^ \n]+| +")
@@ -36,6 +40,26 @@ _CHUNK = re.compile("\n+| *[^ \n]+| +")
 SHORT_WORD = 40
 
 
+class WordMemory(dict):
+    """Ids of words, worked out when first asked for; ``earlier`` holds the ones from before the last renewal."""
+
+    def __init__(self, coder: PieceCoder, variant: int, earlier: dict[str, bytes]):
+        super().__init__()
+        self.coder, self.variant, self.earlier = coder, variant, earlier
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.earlier.get(chunk)
+        if ids is None:
+            stem = chunk.rstrip(SIGNS)
+            # Signs at a word's end stand alone if no piece joins them to it.
+            if stem and len(stem) < len(chunk) and stem[-1] + chunk[len(stem)] not in self.coder.joined:
+                ids = self[stem] + self[chunk[len(stem):]]
+            else:
+                ids = self.coder.segment(chunk, self.variant)
+        self[chunk] = ids
+        return ids
+
+
 class PieceCoder:
     """Encoder and decoder for a byte-fallback BPE model file."""
 
@@ -55,8 +79,10 @@ class PieceCoder:
                 text = piece.replace(SPACE, " ")
                 self.ids[text], self.scores[text] = i, -model.get_score(i)
                 self.bytes.append(text.encode())
+        #: Neighbouring characters within any piece; no merge joins others.
+        self.joined = {a + b for text in self.ids for a, b in zip(text, text[1:])}
         self.skipped, self.seed = int(dropout * 2 ** 32), seed
-        self.known: dict[tuple[str, int], bytes] = {}
+        self.words: dict[int, WordMemory] = {}
 
     def _passed_over(self, key: int, score: float) -> bool:
         """Whether the keyed hash skips the merge into the piece of this score."""
@@ -101,7 +127,7 @@ class PieceCoder:
                     heapq.heappush(agenda, (scores[new], left, new))
         return [p for p in parts if p is not None]
 
-    def _segment(self, chunk: str, variant: int) -> bytes:
+    def segment(self, chunk: str, variant: int) -> bytes:
         """Ids of one word: merge by agenda, then spell what has no piece in bytes."""
         key = xxhash.xxh64_intdigest(chunk.encode(), self.seed * VARIANTS + variant)
         merge = self._merged_short if len(chunk) <= SHORT_WORD else self._merged_long
@@ -115,15 +141,10 @@ class PieceCoder:
         """Ids of ``text``; like the model's own encoder, a space is put before it."""
         if not text:
             return np.zeros(0, "<i4")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        known, out = self.known, []
-        for chunk in _CHUNK.findall(" " + text):
-            ids = known.get((chunk, variant))
-            if ids is None:
-                ids = known[chunk, variant] = self._segment(chunk, variant)
-            out.append(ids)
-        return np.frombuffer(b"".join(out), "<i4")
+        words = self.words.get(variant)
+        if words is None or len(words) > REMEMBERED_WORDS:
+            words = self.words[variant] = WordMemory(self, variant, dict(words or {}))
+        return np.frombuffer(b"".join(map(words.__getitem__, _CHUNK.findall(" " + text))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
@@ -145,8 +166,8 @@ def encoded_texts(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model, dropout, seed)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
                 ids = [coder.encode(t or "", v) for t, v in zip(part.column("text").to_pylist(), part.column("variant").to_pylist())]
                 ends = np.r_[0, np.cumsum([len(i) for i in ids])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -161,10 +182,13 @@ def decoded_texts(encoded: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = PieceCoder(model)
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            texts = [coder.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                ids = part.column("ids")
+                flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
+                texts = [coder.decode(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names, "text"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{kinds}, text string")
