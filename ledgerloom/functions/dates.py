@@ -25,6 +25,12 @@ def add_months(month: dt.date, n: int) -> dt.date:
     return dt.date(idx // 12, idx % 12 + 1, 1)
 
 
+def months_of(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of the months from ``first`` to ``last``, both included."""
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [add_months(first.replace(day=1), i) for i in range(count)]
+
+
 def require_month(month: dt.date | str | None, today: dt.date | None = None) -> dt.date:
     """Validate a gold month parameter.
 

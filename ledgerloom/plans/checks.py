@@ -6,6 +6,8 @@ an empty result means the check passed.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,3 +166,27 @@ def gold_key_checks(spark: SparkSession, data_dir: str, month=None) -> DataFrame
                                          F.lit(", ".join(keys)).alias("columns"), "failures",
                                          (F.col("failures") == 0).alias("passed")))
     return _union(frames)
+
+
+# Columns that hold customer and account ids.
+ID_COLUMNS = {
+    "customer": [("customers", "cust_id"), ("cust_acct", "cust_id")],
+    "account": [("accounts", "acct_id"), ("cust_acct", "acct_id"), ("transactions", "acct_id")],
+}
+
+
+def id_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that arrive in several spellings, differing only by case or outer white space.
+
+    Rows are counted per exact spelling first, so an id on a large share of
+    the rows is reduced before any shuffle.
+    """
+    ids = _union([load(spark, data_dir, table).select(F.lit(kind).alias("id_kind"), F.col(column).alias("id"))
+                  for kind, columns in ID_COLUMNS.items() for table, column in columns])
+    spelled = ids.filter("id IS NOT NULL").groupBy("id_kind", "id").agg(F.count(F.lit(1)).alias("rows"))
+    clean = F.translate(F.btrim("id", F.lit(" \t\r\n")), string.ascii_lowercase, string.ascii_uppercase)
+    return spelled.withColumn("clean_id", clean).groupBy("id_kind", "clean_id").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("rows").alias("total_rows"),
+        F.sum(F.when(F.col("id") != F.col("clean_id"), F.col("rows")).otherwise(0)).alias("unclean_rows"),
+    ).filter("spellings > 1")

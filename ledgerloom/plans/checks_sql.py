@@ -132,3 +132,18 @@ SELECT *, failures = 0 AS passed FROM (
     _gold_checks("monthly_cust_acct", "ml", ["cust_id", "acct_id"]),
     _gold_checks("monthly_transactions", "mt", ["acct_id", "tran_type"]),
 ]) + ")"
+
+# Ids in several spellings that differ only by case or outer white space.
+ID_SPELLING_REPORT_SQL = """WITH ids AS (
+  SELECT 'customer' AS id_kind, cust_id AS id FROM customers UNION ALL
+  SELECT 'customer', cust_id FROM cust_acct UNION ALL
+  SELECT 'account', acct_id FROM accounts UNION ALL
+  SELECT 'account', acct_id FROM cust_acct UNION ALL
+  SELECT 'account', acct_id FROM transactions),
+cleaned AS (
+  SELECT id_kind, id, translate(trim(id, chr(32) || chr(9) || chr(13) || chr(10)),
+                                'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS clean_id
+  FROM ids WHERE id IS NOT NULL)
+SELECT id_kind, clean_id, count(DISTINCT id) AS spellings, count(*) AS total_rows,
+       count(*) FILTER (WHERE id <> clean_id) AS unclean_rows
+FROM cleaned GROUP BY id_kind, clean_id HAVING count(DISTINCT id) > 1"""

@@ -35,7 +35,7 @@ STATE = "__state"
 OPEN_PART = f"{STATE}=open"
 
 
-def _pending(store: TableStore, table: str, all_dates: list[dt.date],
+def _pending(store: TableStore, table: str, snapshots: DataFrame,
              dates: Sequence[dt.date] | None) -> list[dt.date]:
     applied = store.applied_through(table)
     if dates is not None:
@@ -44,7 +44,7 @@ def _pending(store: TableStore, table: str, all_dates: list[dt.date],
             raise ValueError(f"{table}: {min(early)} is earlier than the last applied date {applied}")
         wanted = sorted(set(dates))
     else:
-        wanted = all_dates
+        wanted = distinct_dates(snapshots)
     # A date equal to the last applied one is already in: re-applying it changes nothing.
     return [d for d in wanted if applied is None or d > applied]
 
@@ -58,7 +58,7 @@ def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: Da
     are set aside in ``<table>_quarantine`` and leave their key unchanged.
     """
     snapshots = snapshots.select(*spec.columns)
-    pending = _pending(store, table, distinct_dates(snapshots), dates)
+    pending = _pending(store, table, snapshots, dates)
     quarantine_table = f"{table}_quarantine"
     if method == "replay" and pending:
         open_now = _open_versions(store, table)

@@ -7,6 +7,7 @@ reports cover 2025-01 to 2026-12.
 
 from ledgerloom.plans.warehouse_sql import (
     ALL_GOLD, BRIDGE_CUST_ACCT_CTE, DIM_ACCOUNTS_CTE, DIM_CUSTOMERS_CTE, FACT_TRANSACTIONS_CTE, PARAMS_CTE,
+    REPORT_SELECT,
 )
 
 # Months of the all-month reports, with their last days.
@@ -66,20 +67,7 @@ GROUP BY l.snp_dt_mth_prtn, l.acct_id
 HAVING count(DISTINCT l.cust_id) >= 2"""
 
 # Customer report rows (see warehouse_sql.CUSTOMER_REPORT_SQL) as a CTE.
-REPORT_CTE = """report AS (
-  SELECT c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no,
-         count(DISTINCT a.acct_id) AS total_active_accounts,
-         CAST(coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_trans_count END), 0) AS BIGINT)
-           AS debit_trans_count,
-         coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_amount END), 0) AS debit_amount,
-         CAST(coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_trans_count END), 0) AS BIGINT)
-           AS credit_trans_count,
-         coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_amount END), 0) AS credit_amount
-  FROM mc c
-  JOIN ml l ON c.cust_id = l.cust_id
-  JOIN ma a ON l.acct_id = a.acct_id AND a.retail_acct = 'Y' AND a.is_actv = 'Y'
-  LEFT JOIN mt t ON a.acct_id = t.acct_id
-  GROUP BY c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no)"""
+REPORT_CTE = f"report AS ({REPORT_SELECT})"
 
 # The hundred customers with the largest credit amount.
 TOP_CUSTOMERS_BY_CREDIT_SQL = ALL_GOLD + ",\n" + REPORT_CTE + """
@@ -133,20 +121,7 @@ mt AS (SELECT CAST(date_trunc('month', tran_date) AS DATE) AS snp_dt_mth_prtn, a
        FROM fact_transactions
        WHERE delete_flag = 0 AND tran_date BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
        GROUP BY 1, 2, 3)
-SELECT c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no,
-       count(DISTINCT a.acct_id) AS total_active_accounts,
-       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_trans_count END), 0) AS BIGINT)
-         AS debit_trans_count,
-       coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_amount END), 0) AS debit_amount,
-       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_trans_count END), 0) AS BIGINT)
-         AS credit_trans_count,
-       coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_amount END), 0) AS credit_amount
-FROM mc c
-JOIN ml l ON c.cust_id = l.cust_id AND c.snp_dt_mth_prtn = l.snp_dt_mth_prtn
-JOIN ma a ON l.acct_id = a.acct_id AND l.snp_dt_mth_prtn = a.snp_dt_mth_prtn
-           AND a.retail_acct = 'Y' AND a.is_actv = 'Y'
-LEFT JOIN mt t ON a.acct_id = t.acct_id AND a.snp_dt_mth_prtn = t.snp_dt_mth_prtn
-GROUP BY c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no"""
+""" + REPORT_SELECT
 
 # The corrected report: month-end-inclusive snapshots and open transaction versions only.
 CUSTOMER_REPORT_CORRECTED_SQL = f"""WITH {PARAMS_CTE},
@@ -156,26 +131,15 @@ CUSTOMER_REPORT_CORRECTED_SQL = f"""WITH {PARAMS_CTE},
 {FACT_TRANSACTIONS_CTE},
 mc AS (SELECT p.m AS snp_dt_mth_prtn, d.* FROM dim_customers d, params p
        WHERE d.delete_flag = 0 AND d.valid_from <= p.eom AND d.valid_to >= p.eom),
-ma AS (SELECT d.* FROM dim_accounts d, params p
+ma AS (SELECT p.m AS snp_dt_mth_prtn, d.* FROM dim_accounts d, params p
        WHERE d.delete_flag = 0 AND d.valid_from <= p.eom AND d.valid_to >= p.eom),
-ml AS (SELECT d.* FROM bridge_cust_acct d, params p
+ml AS (SELECT p.m AS snp_dt_mth_prtn, d.* FROM bridge_cust_acct d, params p
        WHERE d.delete_flag = 0 AND d.valid_from <= p.eom AND d.valid_to >= p.eom),
-mt AS (SELECT acct_id, tran_type, count(tran_id) AS total_trans_count, sum(amount) AS total_amount
+mt AS (SELECT p.m AS snp_dt_mth_prtn, acct_id, tran_type, count(tran_id) AS total_trans_count, sum(amount) AS total_amount
        FROM fact_transactions, params p
        WHERE delete_flag = 0 AND valid_to = DATE '9999-12-31' AND tran_date BETWEEN p.m AND p.eom
-       GROUP BY 1, 2)
-SELECT c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no,
-       count(DISTINCT a.acct_id) AS total_active_accounts,
-       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_trans_count END), 0) AS BIGINT)
-         AS debit_trans_count,
-       coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_amount END), 0) AS debit_amount,
-       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_trans_count END), 0) AS BIGINT)
-         AS credit_trans_count,
-       coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_amount END), 0) AS credit_amount
-FROM mc c JOIN ml l ON c.cust_id = l.cust_id
-JOIN ma a ON l.acct_id = a.acct_id AND a.retail_acct = 'Y' AND a.is_actv = 'Y'
-LEFT JOIN mt t ON a.acct_id = t.acct_id
-GROUP BY c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no"""
+       GROUP BY 1, 2, 3)
+""" + REPORT_SELECT
 
 # Customers and accounts as they stood today.
 CUSTOMERS_AS_OF_SQL = f"""WITH {DIM_CUSTOMERS_CTE}

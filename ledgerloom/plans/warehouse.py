@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import month_end
 from ledgerloom.operators.history import month_end_snapshot, scd2_backfill
 from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, FEEDS, OPEN_DATE, TRANSACTIONS, FeedSpec
-from ledgerloom.sources.sinks import delete_insert, publish_view
+from ledgerloom.plans.warehouse_sql import REPORT_SELECT
+from ledgerloom.sources import catalog
+from ledgerloom.sources.sinks import delete_insert
 from ledgerloom.sources.store import TableStore, part_name
 
 MONTH = "snp_dt_mth_prtn"
@@ -194,6 +196,7 @@ def load_gold_month(store: TableStore, table: str, batch: DataFrame, month: dt.d
     existing = store.read(table, parts=[part])
     content = batch if existing is None else delete_insert(existing, batch, GOLD_KEYS[table], nulls_match)
     store.replace(table, content, part=part)
+    catalog.follow(store, table, catalog.GOLD, MONTH)
     return store.read(table, parts=[part])
 
 
@@ -203,13 +206,29 @@ def write_histories(store: TableStore, histories: Histories, feeds: list[str] |
     for feed in feeds or list(FEEDS):
         spec = FEEDS[feed]
         store.replace(spec.history, histories[feed])
+        catalog.follow(store, spec.history, catalog.SILVER)
         out[feed] = store.read(spec.history)
     return out
 
 
-def publish_report(spark: SparkSession, store: TableStore, name: str = "cust_agg_transactions") -> DataFrame:
-    """Publish the customer report as a view over every stored month of the four gold tables."""
-    gold = {t: store.read(t) for t in GOLD_KEYS}
-    return publish_view(spark, report_for(gold), name)
+REPORT_VIEW = f"{catalog.VIEWS}.cust_agg_transactions"
+
+
+def publish_report(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Publish the customer report as a lasting view over the four gold tables; return its rows.
+
+    The view reads the gold tables by their catalog names, so months loaded or
+    reloaded later show in it.  The returned DataFrame reads this store, even
+    if another one takes the names over.
+    """
+    names = {t: catalog.publish_table(store, t, catalog.GOLD, MONTH) for t in GOLD_KEYS}
+    catalog.ensure_schema(spark, catalog.VIEWS)
+    spark.sql(f"""CREATE OR REPLACE VIEW {REPORT_VIEW} AS
+        WITH mc AS (SELECT * FROM {names["monthly_customers"]}),
+             ml AS (SELECT * FROM {names["monthly_cust_acct"]}),
+             ma AS (SELECT * FROM {names["monthly_accounts"]}),
+             mt AS (SELECT * FROM {names["monthly_transactions"]})
+        {REPORT_SELECT}""")
+    return report_for({t: store.read(t) for t in GOLD_KEYS})
 
 

@@ -64,23 +64,25 @@ mt AS (SELECT p.m AS snp_dt_mth_prtn, acct_id, tran_type, count(tran_id) AS tota
 ALL_GOLD = (f"WITH {PARAMS_CTE},\n{DIM_CUSTOMERS_CTE},\n{DIM_ACCOUNTS_CTE},\n{BRIDGE_CUST_ACCT_CTE},\n"
             f"{FACT_TRANSACTIONS_CTE},\n{GOLD_CTES}")
 
+# The customer report over month-end customers (mc), links (ml), accounts (ma) and transaction totals (mt).
+REPORT_SELECT = """SELECT c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no,
+       count(DISTINCT a.acct_id) AS total_active_accounts,
+       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_trans_count END), 0) AS BIGINT)
+         AS debit_trans_count,
+       coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_amount END), 0) AS debit_amount,
+       CAST(coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_trans_count END), 0) AS BIGINT)
+         AS credit_trans_count,
+       coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_amount END), 0) AS credit_amount
+FROM mc c
+JOIN ml l ON c.cust_id = l.cust_id AND c.snp_dt_mth_prtn = l.snp_dt_mth_prtn
+JOIN ma a ON l.acct_id = a.acct_id AND l.snp_dt_mth_prtn = a.snp_dt_mth_prtn
+           AND a.retail_acct = 'Y' AND a.is_actv = 'Y'
+LEFT JOIN mt t ON a.acct_id = t.acct_id AND a.snp_dt_mth_prtn = t.snp_dt_mth_prtn
+GROUP BY c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no"""
+
 # Flagship report for the default month.
-CUSTOMER_REPORT_SQL = ALL_GOLD + """,
-report AS (
-  SELECT c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no,
-         count(DISTINCT a.acct_id) AS total_active_accounts,
-         CAST(coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_trans_count END), 0) AS BIGINT)
-           AS debit_trans_count,
-         coalesce(sum(CASE WHEN t.tran_type = 'Debit' THEN t.total_amount END), 0) AS debit_amount,
-         CAST(coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_trans_count END), 0) AS BIGINT)
-           AS credit_trans_count,
-         coalesce(sum(CASE WHEN t.tran_type = 'Credit' THEN t.total_amount END), 0) AS credit_amount
-  FROM mc c
-  JOIN ml l ON c.cust_id = l.cust_id
-  JOIN ma a ON l.acct_id = a.acct_id AND a.retail_acct = 'Y' AND a.is_actv = 'Y'
-  LEFT JOIN mt t ON a.acct_id = t.acct_id
-  GROUP BY c.snp_dt_mth_prtn, c.cust_id, c.cust_name, c.cust_no)
-SELECT * FROM report"""
+CUSTOMER_REPORT_SQL = ALL_GOLD + "\n" + REPORT_SELECT
+
 
 # Month-end gold snapshots for the default month, without the run-time stamp column.
 MONTHLY_CUSTOMERS_SQL = ALL_GOLD + "\nSELECT * FROM mc"

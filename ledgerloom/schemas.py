@@ -107,5 +107,11 @@ SNAPSHOT_FEEDS: dict[str, FeedSpec] = {
     "link_snapshots": CUST_ACCT,
 }
 
+# Every feed that daily mode applies, transactions included.
+DAILY_FEEDS: dict[str, FeedSpec] = SNAPSHOT_FEEDS | {"transaction_snapshots": TRANSACTIONS}
+
+# Full snapshots taken around month ends.
+MONTH_END_FEEDS: dict[str, FeedSpec] = {"account_month_ends": ACCOUNTS, "link_month_ends": CUST_ACCT}
+
 # Top-level keys a landed JSON transaction document is expected to carry.
 DECLARED_JSON_KEYS = ("tran_id", "acct_id", "tran_type", "amount", "tran_date", "record_date")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.schemas import FEEDS, PAYLOADS_SCHEMA, SNAPSHOT_FEEDS
+from ledgerloom.schemas import DAILY_FEEDS, FEEDS, MONTH_END_FEEDS, PAYLOADS_SCHEMA
 
 
 def feed_path(data_dir: str, name: str) -> str:
@@ -19,8 +19,9 @@ def feed_path(data_dir: str, name: str) -> str:
 def feed_schema(name: str) -> T.StructType:
     if name in FEEDS:
         return FEEDS[name].schema
-    if name in SNAPSHOT_FEEDS:
-        return SNAPSHOT_FEEDS[name].schema
+    for group in (DAILY_FEEDS, MONTH_END_FEEDS):
+        if name in group:
+            return group[name].schema
     if name == "transactions_json":
         return PAYLOADS_SCHEMA
     raise KeyError(f"no declared schema for {name}")

@@ -1,10 +1,10 @@
-"""Sinks: keyed delete+insert into a month, incremental loads, views."""
+"""Sinks: keyed delete+insert into a month, incremental loads."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.history import null_safe_join
@@ -56,9 +56,3 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.filter(cond).select(*keys).distinct()
     best = df.filter(cond).groupBy(*keys).agg(F.max(F.struct(*others)).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def publish_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Expose a query as a session view and return the view."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)

@@ -10,8 +10,9 @@ readable and a half-written version is never read.
 
 A *part* is a named slice that is replaced as a whole: ``""`` for a table
 replaced whole, ``snp_dt_mth_prtn=2026-12-01`` for one month of a gold table,
-``open`` and ``closed/...`` for a daily-applied history.  One writer per table
-is assumed.
+``open`` and ``closed/...`` for a daily-applied history.  Writing a table whole
+retires all its other parts in the same log append.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +64,16 @@ class TableStore:
             written[part] = path
         rows = [(part, path, seq, applied_through, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                 for part, path in written.items()]
+        if "" in parts:
+            rows += self._retired(set(self.current_paths(table)) - set(parts), seq)
         self._append_log(table, rows)
         return written
 
+    @staticmethod
+    def _retired(parts: Iterable[str], seq: int) -> list[tuple]:
+        """Log rows that take parts out of the table: they have no folder."""
+        return [(part, "", seq, None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for part in parts]
+
     def _append_log(self, table: str, rows: list[tuple]) -> None:
         known = self._log(table)
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -75,13 +83,14 @@ class TableStore:
 
     def commit_partitioned(self, table: str, df: DataFrame, column: str,
                            applied_through: dt.date | None = None,
-                           required: list[str] | None = None) -> dict[str, str]:
+                           required: list[str] | None = None, retired: Iterable[str] = ()) -> dict[str, str]:
         """Replace one part per value of ``column`` with a single partitioned write.
 
         The rows are written once, laid out in one folder per value; each folder
         then becomes that part's current version.  Parts without rows in ``df``
         keep their previous version, except the ``required`` values, which
-        become empty when ``df`` has no rows for them.
+        become empty when ``df`` has no rows for them, and the ``retired`` parts,
+        which leave the table.
         """
         seq = time.time_ns()
         base = f"{self.table_dir(table)}/batch/v={seq}-{uuid.uuid4().hex[:8]}"
@@ -100,7 +109,8 @@ class TableStore:
                 df.limit(0).write.mode("errorifexists").parquet(empty)
                 written[f"{column}={v}"] = empty
         if written:
-            self._append_log(table, [(p, path, seq, applied_through, now) for p, path in written.items()])
+            rows = [(p, path, seq, applied_through, now) for p, path in written.items()]
+            self._append_log(table, rows + self._retired(retired, seq))
         return written
 
     def replace(self, table: str, df: DataFrame, part: str = "",
@@ -132,11 +142,13 @@ class TableStore:
         for row in self._log(table):
             if row.part not in latest or row.seq > latest[row.part].seq:
                 latest[row.part] = row
-        return {p: r.path for p, r in sorted(latest.items())}
+        return {p: r.path for p, r in sorted(latest.items()) if r.path}
+
+    def applied_dates(self, table: str) -> set[dt.date]:
+        return {r.applied_through for r in self._log(table) if r.applied_through is not None}
 
     def applied_through(self, table: str) -> dt.date | None:
-        dates = [r.applied_through for r in self._log(table) if r.applied_through is not None]
-        return max(dates) if dates else None
+        return max(self.applied_dates(table), default=None)
 
     def exists(self, table: str) -> bool:
         return bool(self.current_paths(table))
