@@ -36,16 +36,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], ho
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in columns])
 
 
-def _winner_key(columns: Sequence[str]) -> Column:
-    """Orders distinct rows of one (key, date): by row_hash (first 60 bits), then by a hash of the row.
+def _rank() -> Column:
+    """Orders the rows of one (key, date): by row_hash (first 60 bits), then by a hash of the row's place in its file.
 
-    A fixed-width DECIMAL(38,0) (60-bit prefix * 2^63 + 63-bit row hash), so
-    hash aggregation keeps the maximum in place.
+    A fixed-width DECIMAL(38,0) (60-bit prefix * 2^63 + 63-bit hash), so hash
+    aggregation keeps the maximum in place.  A place never changes, so every
+    scan of the feed, and every retry of one, ranks a row alike.
     """
     prefix = F.conv(F.substring("row_hash", 1, 15), 16, 10).cast("decimal(38,0)")
     span = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
-    second = F.pmod(F.xxhash64(*columns), F.lit(9223372036854775807)).cast("decimal(38,0)")
-    return prefix * span + second
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return prefix * span + F.pmod(place, F.lit(9223372036854775807)).cast("decimal(38,0)")
 
 
 def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str],
@@ -56,31 +57,25 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
     strictly later date, else ``OPEN_DATE``, with ``delete_flag`` 0.  When a key
     has several rows on one date, one of them (the highest ``row_hash``) takes
     that rule and the others end the day before they start.  NULL keys form
-    one group of their own.
-
-    Plan: identical rows are first counted (a map-side-combined aggregation, so
-    a large group of copies shrinks before any shuffle); the next date and the
-    winning row are computed on one row per (key, date); the distinct rows meet
-    that result in a join on (key, date), whose oversized partitions adaptive
-    execution splits, and are expanded back to their copies, exactly one copy
-    of the winning row staying open.  Nothing depends on physical row order, so
-    a retried task gives the same result, and no step sorts all rows of one
-    key in one task.
+    one group of their own.  ``feed`` is a scan of Parquet files, filtered or
+    projected at will: a row's place in its file tells identical rows apart.
+
+    Plan: the winning row and the next date are computed on one narrow row per
+    (key, date), which aggregates map-side; the feed then meets that result in
+    one join on (key, date), the only shuffle of whole rows, whose oversized
+    partitions adaptive execution splits.  No step sorts all rows of one key in
+    one task.
     """
     keys = list(keys)
     columns = list(feed.columns)
-    rows = feed.withColumn("row_hash", row_hash(check_cols))
-    distinct_rows = rows.groupBy(*columns, "row_hash").agg(F.count(F.lit(1)).alias("__copies")) \
-        .withColumn("__rank", _winner_key(columns))
-    per_day = distinct_rows.groupBy(*keys, date_col).agg(F.max("__rank").alias("__winner"))
+    rows = feed.withColumn("row_hash", row_hash(check_cols)).withColumn("__rank", _rank())
     by_key = Window.partitionBy(*keys).orderBy(date_col)
-    per_day = per_day.select(*keys, date_col, "__winner", F.lead(date_col).over(by_key).alias("__next_date"))
-    joined = null_safe_join(distinct_rows, per_day, keys + [date_col], "inner")
-    copies = joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-    stays_open = (F.col("__rank") == F.col("__winner")) & (F.col("__copy") == 1)
-    valid_to = F.when(stays_open, F.coalesce(F.date_sub(F.col("__next_date"), 1), _open())) \
-        .otherwise(F.date_sub(F.col(date_col), 1))
-    return copies.select(
+    per_day = rows.groupBy(*keys, date_col).agg(F.max("__rank").alias("__winner")) \
+        .withColumn("__next_date", F.lead(date_col).over(by_key))
+    joined = null_safe_join(rows, per_day, keys + [date_col], "inner")
+    valid_to = F.when(F.col("__rank") == F.col("__winner"), F.coalesce(F.date_sub("__next_date", 1), _open())) \
+        .otherwise(F.date_sub(date_col, 1))
+    return joined.select(
         *columns, "row_hash",
         F.col(date_col).alias("valid_from"),
         valid_to.alias("valid_to"),

@@ -97,6 +97,9 @@ BRIDGE_CUST_ACCT_SQL = f"WITH {BRIDGE_CUST_ACCT_CTE}\nSELECT * FROM bridge_cust_
 FACT_TRANSACTIONS_SQL = (f"WITH {FACT_TRANSACTIONS_CTE}\n"
                          "SELECT * EXCLUDE (row_hash) FROM fact_transactions")
 
+# Which of several rows of one date stays open depends on the fingerprint's number format; the intervals do not.
+TRANSACTION_INTERVALS_SQL = f"WITH {FACT_TRANSACTIONS_CTE}\nSELECT tran_id, valid_from, valid_to FROM fact_transactions"
+
 # Per-table version counts of the four rebuilt histories.
 CORE_HISTORY_REBUILD_SQL = (
     f"WITH {DIM_CUSTOMERS_CTE},\n{DIM_ACCOUNTS_CTE},\n{BRIDGE_CUST_ACCT_CTE},\n{FACT_TRANSACTIONS_CTE}\n"

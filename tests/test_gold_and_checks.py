@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.history import month_end_snapshot, month_end_snapshots
 from ledgerloom.operators.quality import interval_problems
 from ledgerloom.plans import history_jobs, reports
-from ledgerloom.plans.runs import run_store
+from ledgerloom.plans.runs import load_feeds, run_store
 from ledgerloom.plans.warehouse import (
     Histories, backfill, gold_month, load_gold_month, report_for,
 )
-from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, OPEN_DATE, TRANSACTIONS
+from ledgerloom.schemas import ACCOUNTS, CUSTOMERS, FEEDS, OPEN_DATE
 from ledgerloom.sources.feeds import load, register_sources, validate_feeds
 
 
@@ -34,10 +35,10 @@ def golden_feeds(spark):
             (D(1, 7), "T3", "A2", "Debit", 20.0, D(1, 7)), (D(1, 9), "T3", "A2", "Debit", 25.0, D(1, 7)),
             (D(2, 2), "T4", "A1", "Debit", 7.0, D(2, 2)), (D(1, 8), "T5", "A3", "Debit", 50.0, D(1, 8)),
             (D(1, 9), "T6", "A6", "Credit", 30.0, D(1, 9)), (D(1, 10), "T7", "A1", "Fee", 1.0, D(1, 10))]
-    return {"customers": spark.createDataFrame(customers, CUSTOMERS.schema),
-            "accounts": spark.createDataFrame(accounts, ACCOUNTS.schema),
-            "cust_acct": spark.createDataFrame(links, CUST_ACCT.schema),
-            "transactions": spark.createDataFrame(txns, TRANSACTIONS.schema)}
+    folder = tempfile.mkdtemp(prefix="golden-feeds-")
+    for name, rows in {"customers": customers, "accounts": accounts, "cust_acct": links, "transactions": txns}.items():
+        spark.createDataFrame(rows, FEEDS[name].schema).write.parquet(f"{folder}/{name}.parquet")
+    return load_feeds(spark, folder)
 
 
 def _report(spark, **options):

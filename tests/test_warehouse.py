@@ -1,10 +1,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import require_month
 from ledgerloom.plans import history_jobs as H
 from ledgerloom.plans import warehouse_sql as S
+from ledgerloom.plans.warehouse import backfill
+from ledgerloom.schemas import CUSTOMERS, OPEN_DATE
+from ledgerloom.sources.feeds import load
 from tests.compare import assert_matches_sql
 
 
@@ -19,6 +23,24 @@ def test_transactions_backfill_matches_sql(spark, sf001):
                        ignore=["updated_at", "valid_to"])
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_transaction_intervals_match_sql(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    history = H.fact_transactions_backfill(spark, data)
+    assert_matches_sql(history.select("tran_id", "valid_from", "valid_to"), S.TRANSACTION_INTERVALS_SQL, data)
+
+
+def test_one_of_many_identical_rows_stays_open(spark, tmp_path):
+    day = dt.date(2026, 1, 5)
+    # Made up for this test: one record delivered 5000 times on one day.
+    spark.range(5000).select(F.lit("C1").alias("cust_id"), F.lit("N1").alias("cust_no"), F.lit("Ann").alias("cust_name"),
+                             F.lit(day).alias("record_date"), F.lit(day).alias("cust_join_date")) \
+        .write.parquet(str(tmp_path / "customers.parquet"))
+    history = backfill(load(spark, str(tmp_path), "customers"), CUSTOMERS)
+    ends = {r.valid_to: r["count"] for r in history.groupBy("valid_to").count().collect()}
+    assert ends == {OPEN_DATE: 1, day - dt.timedelta(days=1): 4999}
+
+
 def test_core_rebuild_counts(spark, sf001):
     assert_matches_sql(H.core_history_rebuild(spark, sf001), S.CORE_HISTORY_REBUILD_SQL, sf001)
 
@@ -47,11 +69,8 @@ def test_month_parameter_rejects_other_days():
 
 
 def test_backfill_invariants_hold_under_any_layout(spark, odd):
-    from pyspark.sql import functions as F
 
     from ledgerloom.operators.history import scd2_backfill
-    from ledgerloom.schemas import CUSTOMERS
-    from ledgerloom.sources.feeds import load
 
     feed = load(spark, odd, "customers").repartition(5)
     hist = scd2_backfill(feed, CUSTOMERS.keys, CUSTOMERS.tracked)
