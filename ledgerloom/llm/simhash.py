@@ -29,6 +29,8 @@ HASH_SEED = 42
 SEGMENTS = ((0, 22), (22, 43), (43, 64))
 #: Key groups up to this size are compared pair by pair; larger ones by growing clusters.
 SMALL_GROUP = 32
+#: Tasks over which the fingerprints of one component are dealt when they learn its name.
+SPREAD = 64
 _LOW_BITS = np.uint64(0x0101010101010101)
 
 
@@ -187,10 +189,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     prints = written(fingerprints(docs, shingle_words))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
     components = connected_components(fingerprint_links(first.select("fingerprint"), distance))
-    placed = first.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
-        .withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = placed.join(smallest, "component").select("fingerprint", "component_id")
+    placed = first.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    smallest = placed.filter("component is not null").groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    # One component may hold a third of all fingerprints, so each meets its name in SPREAD places.
+    named = placed.withColumn("component", F.coalesce("component", "fingerprint")) \
+        .withColumn("place", F.pmod(F.xxhash64("fingerprint"), F.lit(SPREAD))) \
+        .join(smallest.withColumn("place", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))),
+              ["component", "place"], "left") \
+        .select("fingerprint", F.coalesce("component_id", "first_doc").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
