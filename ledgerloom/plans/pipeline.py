@@ -36,7 +36,9 @@ def run_month(spark: SparkSession, data_dir: str, month: dt.date | None = None,
     ingested = ingest_transactions_json(spark, data_dir, store, reset)
     register_bronze_sources(spark, data_dir).collect()
     feeds = load_feeds(spark, data_dir)
-    feeds["transactions"] = feeds["transactions"].unionByName(ingested)
+    # Both feeds as one table of files, since a backfill tells identical rows apart by their place.
+    store.replace("landed_transactions", feeds["transactions"].unionByName(ingested))
+    feeds["transactions"] = store.read("landed_transactions", FEEDS["transactions"].schema)
     histories = write_histories(store, Histories(feeds))
     for table, spec in GOLD_SOURCES.items():
         load_gold_month(store, table, gold_batch(table, histories[spec.name], month), month)
