@@ -3,6 +3,7 @@
 import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,6 +162,25 @@ def test_piece_coding_is_lossless_seeded_and_plain_without_dropout(spark):
             i: t or "" for i, t in enumerate(texts)}
 
 
+def test_each_occurrence_of_a_word_draws_its_own_cuts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    coder = pieces.PieceCoder(path, dropout=0.3)
+    line_end = coder.encode("\n")[-1]
+    ids = coder.encode("internationalisation\n" * 500)
+    assert len({tuple(word.tolist()) for word in np.split(ids, np.flatnonzero(ids == line_end) + 1)}) > 20
+    docs = docs_of(spark, ["internationalisation"] * 200)
+    assert len({tuple(r.ids) for r in pieces.encoded_texts(docs, path, 0.3).collect()}) > 20
+
+
+def test_merges_are_skipped_at_the_given_rate():
+    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), dropout=0.3)
+    ids, ends = coder.encode_all(["there"] * 20_000, np.arange(20_000, dtype=np.uint64))
+    found = Counter(tuple(ids[a:b].tolist()) for a, b in zip(np.r_[0, ends], ends))
+    draws = np.random.default_rng(6).random((20_000, 20)) < 0.3
+    want = Counter(tuple(coder.segment(" there", sum(1 << int(k) for k in np.flatnonzero(d)))[0]) for d in draws)
+    assert len(found) > 5 and all(abs(found[cut] - want[cut]) < 400 for cut in found | want)
+
+
 def test_long_and_short_words_merge_alike():
     coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), dropout=0.3)
     for key, word in enumerate(["thereafter", "internationalisation", "aaaaaaaaaaaaaaaa", " the", "é日"]):
