@@ -13,9 +13,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +35,20 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 SAMPLE_TEXTS = 300
 SEED = 5
 REACH = 4
-#: A token shorter than this is never a secret.
+#: From this length on a token counts as long.
 MIN_LENGTH = 8
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|\S")
+#: Tokens keep one blank before them, which tells that they do not adjoin the token before.
+_TOKEN = re.compile(r"\s?(?:[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|\S)")
 #: Places where a secret might stand: long runs that mix digits with letters.
 _SUSPECT = re.compile(rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])[A-Za-z0-9+/_.-]{{{MIN_LENGTH},}}")
 _DIGIT = re.compile("[0-9]")
 CUES = ("", "password", "passwd", "secret", "token", "key", "apikey", "api_key", "auth", "credential", "pwd", "bearer",
         "=", ":", '"', "'", "`", ",", ".", ";", "(", ")", "@", "other word", "number")
-SHAPES, PLACES = 5 * 3 * 3 * 2, 4
+NAMES = CUES[1:12]
+SHAPES, PLACES = 5 * 3 * 3 * 2 * 2, 4
 OUTSIDE, BEGIN, INSIDE = range(3)
+PASSAGE_SQL = "array<struct<place: int, words: array<string>, labels: array<int>>>"
+PASSAGE_TYPE = pa.list_(pa.struct([("place", pa.int32()), ("words", pa.list_(pa.string())), ("labels", pa.list_(pa.int32()))]))
 
 
 def plain_spans(text: str) -> list[Span]:
@@ -58,16 +64,18 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _shape(token: str) -> int:
-    """Length, share of digits, letter case and whether all digits are hexadecimal, as one number."""
+    """Length, share of digits, letter case, whether all is hexadecimal and whether a blank leads, as one number."""
+    blank = token[:1].isspace()
+    token = token[blank:]
     size, digits = len(token), sum(c.isdigit() for c in token)
     length = 0 if size < MIN_LENGTH else 1 if size < 16 else 2 if size < 24 else 3 if size < 40 else 4
     share = 0 if not digits else 1 if 2 * digits < size else 2
     case = 0 if token == token.lower() else 1 if token == token.upper() else 2
-    return ((length * 3 + share) * 3 + case) * 2 + all(c in string.hexdigits for c in token)
+    return ((length * 3 + share) * 3 + case) * 4 + 2 * all(c in string.hexdigits for c in token) + blank
 
 
 def _cue(token: str) -> int:
-    low = token.lower()
+    low = token.lower().strip()
     return CUES.index(low) if low in CUES else len(CUES) - (1 if low.isdigit() else 2)
 
 
@@ -79,7 +87,7 @@ def _place(text: str) -> int:
 
 @dataclass
 class SecretField:
-    """Weights per label: of a token's shape, the two tokens before and the one after, the text, and label pairs."""
+    """Weights per label: of a token's shape, the token, the two before and the one after, the text, and label pairs."""
 
     shape: np.ndarray
     cues: np.ndarray
@@ -88,10 +96,10 @@ class SecretField:
 
     @staticmethod
     def empty() -> SecretField:
-        return SecretField(np.zeros((SHAPES, 3)), np.zeros((3, len(CUES), 3)), np.zeros((PLACES, 3)), np.zeros((3, 3)))
+        return SecretField(np.zeros((SHAPES, 3)), np.zeros((4, len(CUES), 3)), np.zeros((PLACES, 3)), np.zeros((3, 3)))
 
     def emissions(self, shapes: np.ndarray, cues: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return self.shape[shapes] + sum(self.cues[k][cues[..., k]] for k in range(3)) + self.place[places][..., None, :]
+        return self.shape[shapes] + sum(self.cues[k][cues[..., k]] for k in range(4)) + self.place[places][..., None, :]
 
     def viterbi(self, scores: np.ndarray) -> list[int]:
         """The best labels for one passage."""
@@ -108,7 +116,7 @@ class SecretField:
 
 def _features(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     shapes, cues = [_shape(t) for t in tokens], [0, 0, *map(_cue, tokens), 0]
-    return np.array(shapes), np.array([cues[:-3], cues[1:-2], cues[3:]]).T
+    return np.array(shapes), np.array([cues[:-3], cues[1:-2], cues[2:-1], cues[3:]]).T
 
 
 def _passages(text: str) -> list[tuple[list[re.Match], set[int]]]:
@@ -126,30 +134,55 @@ def _passages(text: str) -> list[tuple[list[re.Match], set[int]]]:
     return out
 
 
-def _examples(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Passages of equal length with labels from the fixed patterns; secrets also appear as random strings."""
-    rng, size = random.Random(SEED), 2 * REACH + 1
+def marked_passages(text: str) -> list[dict]:
+    """Passages to learn from: around each secret that a fixed pattern finds, each word that may name one, and three others.
+
+    Each has the tokens, two more before and one after for their features, and all their labels.
+    """
+    tokens = list(_TOKEN.finditer(text))
+    if not tokens:
+        return []
+    words, ends, rng = [t[0] for t in tokens], [t.end() for t in tokens], random.Random(f"{SEED} {text}")
+    labels, centres = [OUTSIDE] * len(words), {rng.randrange(len(words)) for _ in range(3)}
+    secrets = [(m.start(2), m.end(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    secrets += [(a, b) for kind, a, b in plain_spans(text) if kind != "assign"]
+    for start, end in sorted(secrets):
+        first, last = bisect_right(ends, start), bisect_left(ends, end)
+        centres.add(first)
+        for k in range(first, last + 1):
+            labels[k] = labels[k] or (INSIDE if k > first else BEGIN)
+    centres |= {k for k, w in enumerate(words) if w.strip().lower() in NAMES}
+    size, place, out = 2 * REACH + 1, _place(text), []
+    words, labels = ["", "", *words, *[""] * size], [OUTSIDE, OUTSIDE, *labels, *[OUTSIDE] * size]
+    for first in sorted({max(0, k - REACH) for k in centres}):
+        out.append({"place": place, "words": words[first:first + size + 3], "labels": labels[first:first + size + 3]})
+    return out
+
+
+def _examples(passages: list) -> tuple[np.ndarray, ...]:
+    """Features and labels; secrets also appear as random strings, whole or split by a sign, under other names."""
+    rng = random.Random(SEED)
     alphabets = (string.ascii_letters + string.digits, string.hexdigits, string.ascii_lowercase + string.digits + "_-",
-                 string.ascii_letters + string.digits + "+/")
+                 string.ascii_letters + string.digits + "+/", string.ascii_lowercase)
     shapes, cues, places, labels = [], [], [], []
-    for text in texts:
-        place = _place(text)
-        secrets = [(m.start(2), m.end(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        secrets += [(a, b) for kind, a, b in plain_spans(text) if kind != "assign"]
-        starts = sorted({max(0, a - 60) for a, _ in secrets} | {rng.randrange(len(text)) for _ in range(3)})
-        for start in starts if text else []:
-            tokens = list(_TOKEN.finditer(text, start, start + 400))[1:size + 1]
-            if len(tokens) < size:
-                continue
-            known = [any(a <= t.start() < b for a, b in secrets) and len(t[0]) >= MIN_LENGTH for t in tokens]
-            for copy in range(4 if any(known) else 1):
-                words = [t[0] if not (copy and k) else "".join(rng.choices(alphabets[copy], k=rng.choice([12, 20, 32, 40])))
-                         for t, k in zip(tokens, known)]
-                shape, cue = _features(words)
-                shapes.append(shape)
-                cues.append(cue)
-                places.append(place)
-                labels.append([INSIDE if k and j and known[j - 1] else BEGIN if k else OUTSIDE for j, k in enumerate(known)])
+    for passage in passages:
+        for alphabet in ("", *alphabets) if any(passage["labels"]) else ("",):
+            words, marks, split = [], [], rng.random() < 0.3
+            for word, label in zip(passage["words"], passage["labels"]):
+                bare = word.lstrip()
+                blank = word[:len(word) - len(bare)]
+                if alphabet and label and len(bare) > 1:
+                    made = ["".join(rng.choices(alphabet, k=rng.choice([12, 20, 32, 40]))) for _ in range(1 + split)]
+                    words += [blank + made[0], *[w for m in made[1:] for w in (rng.choice("!#$%&*^~"), m)]]
+                    marks += [label, *[INSIDE] * (2 * split)]
+                else:
+                    words.append(blank + rng.choice(NAMES) if alphabet and bare.lower() in NAMES else word)
+                    marks.append(label)
+            shape, cue = _features(words[:len(passage["words"])])
+            shapes.append(shape[2:-1])
+            cues.append(cue[2:-1])
+            places.append(passage["place"])
+            labels.append(marks[2:len(passage["words"]) - 1])
     return np.array(shapes), np.array(cues), np.array(places), np.array(labels)
 
 
@@ -158,10 +191,15 @@ def _sums(scores: np.ndarray) -> np.ndarray:
     return (most + np.log(np.exp(scores - most).sum(axis=-1, keepdims=True)))[..., 0]
 
 
-def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> SecretField:
+def fit_field(texts: list[str], **options) -> SecretField:
+    """The field that the marked passages of ``texts`` teach."""
+    return fit_passages([p for t in texts for p in marked_passages(t)], **options)
+
+
+def fit_passages(passages: list, steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> SecretField:
     """Fit by gradient ascent on the likelihood, with forward and backward sums over whole passages."""
     field = SecretField.empty()
-    shapes, cues, places, labels = _examples(texts)
+    shapes, cues, places, labels = _examples(passages)
     if not len(labels) or not labels.any():
         field.shape[:, OUTSIDE] = 10.0  # nothing to learn from: everything is outside
         return field
@@ -178,7 +216,7 @@ def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: floa
         gap = truth - np.exp(ahead + behind - whole[:, :, None])
         slopes = [np.zeros_like(w) for w in (field.shape, field.cues, field.place, field.pairs)]
         np.add.at(slopes[0], shapes, gap)
-        for k in range(3):
+        for k in range(4):
             np.add.at(slopes[1][k], cues[..., k], gap)
         np.add.at(slopes[2], places, gap.sum(axis=1))
         for k in range(1, size):
@@ -191,6 +229,10 @@ def fit_field(texts: list[str], steps: int = 150, rate: float = 0.3, decay: floa
     return field
 
 
+def _bare_span(token: re.Match) -> tuple[int, int]:
+    return token.end() - len(token[0].lstrip()), token.end()
+
+
 def finder(field: SecretField):
     """A function from a text to its plain spans and those that the field adds."""
     def find(text: str) -> tuple[list[Span], list[Span]]:
@@ -201,20 +243,20 @@ def finder(field: SecretField):
         for tokens, suspects in passages:
             shapes, cues = _features([t[0] for t in tokens])
             labels = field.viterbi(field.emissions(shapes, cues, place))
-            added += [("token", *tokens[k].span()) for k in suspects if labels[k] != OUTSIDE]
+            added += [("token", *_bare_span(tokens[k])) for k in suspects if labels[k] != OUTSIDE]
         return plain, apart(added, plain)
     return find
 
 
-def secret_sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> list[str]:
-    """At most ``size`` texts that name or hold a secret and as many others, by lowest hash of the doc_id."""
+def secret_sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> list:
+    """Marked passages of at most ``size`` texts that name or hold a secret and of as many others, by lowest hash."""
     named = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    texts = docs.filter("text is not null").select("doc_id", "text", named.alias("named"))
-    out: list[str] = []
-    for part in (texts.filter("named"), texts.filter("not named")):
-        ids = part.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 20_000)).limit(size)
-        out += [r[0] for r in ids.collect()]
-    return out
+    texts = docs.filter("text is not null").select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("key"))
+    keys = [r[0] for part in (named, ~named)
+            for r in texts.filter(part).select("key").distinct().orderBy("key").limit(size).collect()]
+    marked = F.arrow_udf(lambda found: pa.array([marked_passages(t) for t in found.to_pylist()], PASSAGE_TYPE), PASSAGE_SQL)
+    rows = texts.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).select("key", marked("text")).collect()
+    return [passage for _, passages in sorted(rows, key=lambda r: r[0]) for passage in passages]
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,5 +265,5 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     A null text counts as empty and has no spans; repeated rows are read alike.
     """
     docs = read_table(spark, data_dir, "documents")
-    found = F.arrow_udf(digest_function(finder(fit_field(secret_sample(docs))), KINDS), digest_sql(KINDS))
+    found = F.arrow_udf(digest_function(finder(fit_passages(secret_sample(docs))), KINDS), digest_sql(KINDS))
     return docs.select("doc_id", found(F.col("text").cast("string")).alias("found")).select("doc_id", "found.*")

@@ -133,6 +133,19 @@ def test_secret_patterns_and_learned_settings():
     assert secrets.finder(secrets.fit_field([]))(text) == ([], [])
 
 
+def test_secrets_deep_in_a_text_are_learned_from(spark):
+    """Made-up credentials after many short words, far from the start of the text."""
+    rng = np.random.default_rng(7)
+    random_text = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+    filler = "so it is as we go on to be in a " * 700
+    texts = [f'{filler} token = "{random_text(40)}" and {filler}' for _ in range(20)] + [filler] * 20
+    passages = secrets.secret_sample(docs_of(spark, texts))
+    assert sum(any(p["labels"]) for p in passages) >= 20
+    find = secrets.finder(secrets.fit_passages(passages))
+    text = 'so it is as we go on to be pwd = "Xk29fj3kd02kdQ93" and so on to be in it'
+    assert [text[a:b] for _, a, b in find(text)[1]] == ["Xk29fj3kd02kdQ93"]
+
+
 def test_pieces_are_powers_of_two_and_hold_every_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
     from tokenizers import Tokenizer
