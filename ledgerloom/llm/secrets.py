@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.spans import Span, apart, digest_function, digest_sql
+from ledgerloom.llm.spans import Span, beyond, digest_function, digest_sql
 from ledgerloom.llm.tables import read_table
 
 KINDS = ("assign", "access", "hex", "token")
@@ -39,9 +39,8 @@ REACH = 4
 MIN_LENGTH = 8
 #: Tokens keep one blank before them, which tells that they do not adjoin the token before.
 _TOKEN = re.compile(r"\s?(?:[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|\S)")
-#: Places where a secret might stand: long runs that mix digits with letters.
-_SUSPECT = re.compile(rf"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*[0-9])(?=[0-9+/_.-]*[A-Za-z])[A-Za-z0-9+/_.-]{{{MIN_LENGTH},}}")
-_DIGIT = re.compile("[0-9]")
+#: Tokens whose features a worker remembers.
+REMEMBERED_TOKENS = 300_000
 CUES = ("", "password", "passwd", "secret", "token", "key", "apikey", "api_key", "auth", "credential", "pwd", "bearer",
         "=", ":", '"', "'", "`", ",", ".", ";", "(", ")", "@", "other word", "number")
 NAMES = CUES[1:12]
@@ -119,18 +118,53 @@ def _features(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(shapes), np.array([cues[:-3], cues[1:-2], cues[2:-1], cues[3:]]).T
 
 
-def _passages(text: str) -> list[tuple[list[re.Match], set[int]]]:
-    """The tokens around each suspect, and which of them are suspects."""
-    spots = [m.span() for m in _SUSPECT.finditer(text)]
-    out: list[tuple[list[re.Match], set[int]]] = []
-    for start, end in spots:
-        first, last = max(0, start - 60), end + 40
-        while first and not text[first - 1].isspace() and start - first < 200:
-            first -= 1
-        tokens = list(_TOKEN.finditer(text, first, min(last, len(text))))
-        at = next((k for k, t in enumerate(tokens) if t.end() > start), None)
-        if at is not None:
-            out.append((tokens[max(0, at - REACH):at + REACH + 1], {min(at, REACH)}))
+class TokenCodes(dict):
+    """Shape and cue of tokens as one number, worked out when first asked for."""
+
+    def __missing__(self, token: str) -> int:
+        code = _shape(token) * len(CUES) + _cue(token)
+        if len(token) <= 40:
+            self[token] = code
+        return code
+
+
+def most_gain(field: SecretField) -> np.ndarray:
+    """Per label, what label pairs can at most add for each token of a run that is not outside.
+
+    A potential that cancels out over a run spreads the cost of its beginning
+    and end over the labels; the one with the lowest bound is taken.
+    """
+    steps = field.pairs - field.pairs[OUTSIDE, OUTSIDE]
+    below = np.linspace(0, 20, 81)
+    first, inner = (x.ravel() for x in np.meshgrid(-steps[BEGIN, OUTSIDE] - below, -steps[INSIDE, OUTSIDE] - below))
+    level = np.stack([np.zeros_like(first), first, inner])
+    gains = (steps[:, :, None] + level[:, None] - level[None]).max(axis=0)
+    return gains[:, gains[1:].max(axis=0).argmin()]
+
+
+def best_labels(field: SecretField, gain: np.ndarray, codes: np.ndarray, place: int) -> dict[int, int]:
+    """The best labelling of a whole text between outsides: the tokens that are not outside, with their labels.
+
+    A run of other labels is only better than ``outside`` if its tokens' leads
+    and ``most_gain`` sum to zero or more, so tokens in no such run need no search.
+    """
+    shapes, cues = np.divmod(codes, len(CUES))
+    cues = np.r_[0, 0, cues, 0]
+    scores = (field.shape + field.place[place])[shapes]
+    for k, part in enumerate((cues[:-3], cues[1:-2], cues[2:-1], cues[3:])):
+        scores += field.cues[k][part]
+    leads = np.maximum(scores[:, 1] + gain[1], scores[:, 2] + gain[2]) - scores[:, 0]
+    if leads.max() < -1e-6:
+        return {}
+    sums = np.r_[0, np.cumsum(leads)]
+    highest = np.maximum.accumulate(sums[:0:-1])[::-1]
+    unsure = np.flatnonzero(highest - np.minimum.accumulate(sums[:-1]) >= -1e-6)
+    out: dict[int, int] = {}
+    for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
+        own = scores[run]
+        own[0] += field.pairs[OUTSIDE]
+        own[-1] += field.pairs[:, OUTSIDE]
+        out.update((k, label) for k, label in zip(run.tolist(), field.viterbi(own)) if label != OUTSIDE)
     return out
 
 
@@ -229,22 +263,32 @@ def fit_passages(passages: list, steps: int = 150, rate: float = 0.3, decay: flo
     return field
 
 
-def _bare_span(token: re.Match) -> tuple[int, int]:
-    return token.end() - len(token[0].lstrip()), token.end()
+def finder(field: SecretField):
+    """A function from a text to its plain spans and those that the field adds.
 
+    A secret is a beginning with all that is inside after it.  One that a plain
+    span covers is not added; one that reaches beyond it is.
+    """
+    codes, gain = TokenCodes(), most_gain(field)
 
-def finder(field: SecretField):
-    """A function from a text to its plain spans and those that the field adds."""
     def find(text: str) -> tuple[list[Span], list[Span]]:
         plain = plain_spans(text)
-        added: list[Span] = []
-        passages = _passages(text)
-        place = np.array(_place(text)) if passages else None
-        for tokens, suspects in passages:
-            shapes, cues = _features([t[0] for t in tokens])
-            labels = field.viterbi(field.emissions(shapes, cues, place))
-            added += [("token", *_bare_span(tokens[k])) for k in suspects if labels[k] != OUTSIDE]
-        return plain, apart(added, plain)
+        tokens = _TOKEN.findall(text)
+        if not tokens:
+            return plain, []
+        if len(codes) > REMEMBERED_TOKENS:
+            codes.clear()
+        labels = best_labels(field, gain, np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens)), _place(text))
+        if not labels:
+            return plain, []
+        runs: list[list[int]] = []
+        for k, label in labels.items():
+            if label == INSIDE and runs and runs[-1][1] == k - 1:
+                runs[-1][1] = k
+            else:
+                runs.append([k, k])
+        places = [(m.end() - len(m[0].lstrip()), m.end()) for m in _TOKEN.finditer(text)]
+        return plain, beyond([("token", places[a][0], places[b][1]) for a, b in runs], plain)
     return find
 
 

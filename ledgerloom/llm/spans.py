@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -33,6 +34,16 @@ def apart(new: Sequence[Span], old: Sequence[Span]) -> list[Span]:
     return out
 
 
+def beyond(new: Sequence[Span], old: Sequence[Span]) -> list[Span]:
+    """The spans of ``new`` that do not lie within one of ``old``."""
+    reach, starts, ends = 0, [], []
+    for _, start, end in sorted(old, key=lambda s: s[1]):
+        reach = max(reach, end)
+        starts.append(start)
+        ends.append(reach)
+    return [s for s in new if not (k := bisect_right(starts, s[1])) or ends[k - 1] < s[2]]
+
+
 def digest_function(find: Callable[[str], tuple[list[Span], list[Span]]], kinds: Sequence[str]):
     """An Arrow function from texts to counts and digest of the plain spans, and all spans as text."""
     def run(texts: pa.Array) -> pa.Array:

@@ -133,6 +133,33 @@ def test_secret_patterns_and_learned_settings():
     assert secrets.finder(secrets.fit_field([]))(text) == ([], [])
 
 
+def test_secrets_of_letters_only_or_split_by_signs_are_found_whole():
+    """Made-up credentials of a make that no pattern covers."""
+    rng = np.random.default_rng(8)
+    random_text = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
+    texts = [f"some words here and there token: {random_text(40)} and more words follow after it now" for _ in range(80)]
+    texts += ["some ordinary words of a text: internationalisation has no secret in it, and words " * 2] * 40
+    find = secrets.finder(secrets.fit_field(texts))
+    for secret in ("correcthorsebattery", "Xk29fj3kd02k$dQ93kfow2kd"):
+        text = f"before it pwd: {secret} and some more words follow here"
+        assert [text[a:b] for _, a, b in find(text)[1]] == [secret]
+
+
+def test_best_labels_are_those_of_one_search_over_the_text():
+    rng = np.random.default_rng(9)
+    for _ in range(100):
+        field = secrets.SecretField(*[rng.normal(size=w.shape) for w in vars(secrets.SecretField.empty()).values()])
+        field.shape[:, 0] += 3
+        words = rng.choice([" a", " pwd", ":", "=", " Xk29fj3kd02k", "$", " ordinary", "deadbeef12"], 30).tolist()
+        shapes, cues = secrets._features(words)
+        scores = field.emissions(shapes, cues, np.array(1))
+        scores[0] += field.pairs[0]
+        scores[-1] += field.pairs[:, 0]
+        whole = field.viterbi(scores)
+        codes = np.array([secrets.TokenCodes()[w] for w in words])
+        assert secrets.best_labels(field, secrets.most_gain(field), codes, 1) == {k: label for k, label in enumerate(whole) if label}
+
+
 def test_secrets_deep_in_a_text_are_learned_from(spark):
     """Made-up credentials after many short words, far from the start of the text."""
     rng = np.random.default_rng(7)
