@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.spans import SPAN_SQL, Span, apart, digest_function, digest_sql, list_function, ordered
+from ledgerloom.llm.spans import SPAN_SQL, Span, beyond, digest_function, digest_sql, list_function, ordered
 from ledgerloom.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -116,9 +116,16 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def find_personal(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and disguised ones that touch none of them."""
-    plain = plain_spans(text)
-    return plain, apart(disguised_spans(text), plain)
+    """Plain spans, and disguised ones that no other span covers.
+
+    A disguised span may hold a plain one, such as the part of an address after a look-alike letter.
+    """
+    plain, added, reach = plain_spans(text), [], 0
+    for span in beyond(disguised_spans(text), plain):
+        if span[2] > reach:
+            added.append(span)
+            reach = span[2]
+    return plain, added
 
 
 def personal_spans(text: Column) -> Column:

@@ -23,17 +23,6 @@ def as_text(spans: Sequence[Span]) -> str:
     return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
 
 
-def apart(new: Sequence[Span], old: Sequence[Span]) -> list[Span]:
-    """The spans of ``new`` that touch none of ``old`` and none taken before them."""
-    taken = [(a, b) for _, a, b in old]
-    out = []
-    for span in new:
-        if all(span[2] <= a or b <= span[1] for a, b in taken):
-            out.append(span)
-            taken.append(span[1:])
-    return out
-
-
 def beyond(new: Sequence[Span], old: Sequence[Span]) -> list[Span]:
     """The spans of ``new`` that do not lie within one of ``old``."""
     reach, starts, ends = 0, [], []

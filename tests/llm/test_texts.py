@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import packing, personal, pieces, quality, secrets
@@ -105,6 +106,17 @@ def test_disguised_identifiers_are_found_in_place(text, kind, part):
     assert [(k, text[a:b]) for k, a, b in added] == [(kind, part)]
 
 
+@pytest.mark.parametrize("text, whole", [
+    # Made-up addresses of which a part stands undisguised.
+    ("write to \u0430lice@example.com now", "\u0430lice@example.com"),
+    ("write to alice@example.c\u043em now", "alice@example.c\u043em"),
+    ("write to jane@mail.example dot com now", "jane@mail.example dot com")])
+def test_partly_disguised_identifiers_are_masked_whole(text, whole):
+    plain, added = personal.find_personal(text)
+    assert len(plain) == 1 and [text[a:b] for _, a, b in added] == [whole]
+    assert personal._masked(pa.array([text])).to_pylist() == ["write to <email> now"]
+
+
 def test_ordinary_words_are_no_identifiers():
     for text in ("we met at home. dot the i at one or two", "at one two three", "look at example.com", ""):
         assert personal.find_personal(text) == ([], [])
