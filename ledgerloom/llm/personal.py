@@ -36,11 +36,15 @@ LOOKALIKES = dict(zip("аеорсухіјѕкмтвнАЕОРСУХІЈЅКМТ
 LOOKALIKES |= {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
 
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"\b(?:plus[ -])?{_WORD}(?:[ ,.-]{{1,2}}{_WORD}){{6,}}\b", re.IGNORECASE)
+_SPELLED = re.compile(rf"\b(?:plus[ -](?=[0-9])|(?:plus[ -])?{_WORD}(?:[ ,.-]{{1,2}}{_WORD})*\b)", re.IGNORECASE)
+#: A shorter run of spelled digits counts if it starts with a plus or one of these adjoins it.
+LONG_RUN = 7
+_BEFORE = re.compile(r"(?:[\d+]|\bdot)[ ,.()\[\]{}<>-]{0,5}$", re.IGNORECASE)
+_AFTER = re.compile(r"[ ,.()\[\]{}<>-]{0,5}(?:\d|dot\b)", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"(plus)[ -]|({_WORD})|[ ,.-]+", re.IGNORECASE)
 _SIGN = re.compile(r" {0,3}[(\[{<] {0,3}(at|dot) {0,3}[)\]}>] {0,3}"
                    r"|(?<=[A-Za-z0-9]) {1,3}(at) {1,3}(?=[A-Za-z0-9-]{1,63} {1,3}dot {1,3}[A-Za-z])"
-                   r"|(?<=[A-Za-z0-9]) {1,3}(dot) {1,3}(?=[A-Za-z])", re.IGNORECASE)
+                   r"|(?<=[A-Za-z0-9]) {1,3}(dot) {1,3}(?=[A-Za-z0-9])", re.IGNORECASE)
 _LOOKALIKE = re.compile("[" + "".join(map(re.escape, LOOKALIKES)) + "]")
 
 
@@ -85,8 +89,11 @@ def _rewrites(text: str) -> Iterator[tuple[int, int, str]]:
         for m in _SIGN.finditer(text):
             yield *m.span(), "@" if (m[1] or m[2] or m[3]).lower() == "at" else "."
     for run in _SPELLED.finditer(text):
-        for m in _SPELLED_PART.finditer(text, *run.span()):
-            yield *m.span(), "+" if m[1] else DIGIT_WORDS[m[2].lower()] if m[2] else ""
+        parts = list(_SPELLED_PART.finditer(text, *run.span()))
+        if parts[0][1] or sum(m[2] is not None for m in parts) >= LONG_RUN or _AFTER.match(text, run.end()) \
+                or _BEFORE.search(text[max(0, run.start() - 9):run.start()]):
+            for m in parts:
+                yield *m.span(), "+" if m[1] else DIGIT_WORDS[m[2].lower()] if m[2] else ""
     if not text.isascii():
         for m in _LOOKALIKE.finditer(text):
             yield *m.span(), LOOKALIKES[m[0]]

@@ -100,6 +100,10 @@ def test_plain_identifiers_match_their_patterns():
     ("write to jаne@exаmple.com", "email", "jаne@exаmple.com"),
     ("call plus one four one five five five five zero one nine nine now", "phone",
      "plus one four one five five five five zero one nine nine"),
+    ("call +1 415 five five five 0199 now", "phone", "+1 415 five five five 0199"),
+    ("call plus 1 four one five 555 0199 now", "phone", "plus 1 four one five 555 0199"),
+    ("host one nine two dot one six eight dot one dot one is up", "ip", "one nine two dot one six eight dot one dot one"),
+    ("host 192 dot 168 dot one dot 1 is up", "ip", "192 dot 168 dot one dot 1"),
     ("server １９２.168.0.1 is up", "ip", "１９２.168.0.1")])
 def test_disguised_identifiers_are_found_in_place(text, kind, part):
     plain, added = personal.find_personal(text)
