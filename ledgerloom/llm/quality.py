@@ -155,7 +155,7 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
 
     Of the sets whose bound holds, the one that tells bad from good best on the
     proposing half is taken, the laxer one on a tie.  A stratum for which no set
-    can be vouched for, such as one with few labels, gets none.
+    can be vouched for, such as one with few labels, has no limits.
     """
     known = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = written(measured.filter(~base_failed()).join(known, "doc_id").select(
@@ -184,17 +184,17 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
         worth = r["caught"] - r["lost"]
         if bound <= max_false_rejection and worth > best.get(r["stratum"], (0,))[0]:
             best[r["stratum"]] = worth, Cutoffs(r["stratum"], sets[r["stratum"]][r["step"]], r["good"], r["good_rejected"], bound)
-    return [c for _, c in best.values()]
+    return [best[s][1] if s in best else Cutoffs(s, (), 0, 0, 1.0) for s in sorted({*common, *best})]
 
 
 def passes(cutoffs: list[Cutoffs], lang: str = "lang", m: str = "m") -> Column:
-    """Whether a measured text passes the fixed limits and its language's cutoffs."""
+    """Whether a measured text passes the fixed limits and its language's cutoffs, or the shared ones if it has none of its own."""
     verdict = F.lit(True)
-    for c in cutoffs:
+    for c in sorted(cutoffs, key=lambda c: c.stratum != OTHER):
         within = F.lit(True)
         for scale, limit in zip(SCALES, c.limits):
             within = within & (F.col(f"{m}.{scale}") <= limit)
-        verdict = F.when(F.coalesce(F.col(lang), F.lit(OTHER)) == c.stratum, within).otherwise(verdict)
+        verdict = within if c.stratum == OTHER else F.when(F.coalesce(F.col(lang) == c.stratum, F.lit(False)), within).otherwise(verdict)
     return ~base_failed(m) & verdict
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import packing, personal, pieces, quality, secrets
 
@@ -66,6 +67,17 @@ def test_cutoffs_catch_junk_and_keep_good_texts(spark):
     assert stayed.columns == docs.columns and {r.doc_id for r in stayed.collect()} == kept
 
 
+def test_rare_languages_meet_the_shared_cutoffs(spark, monkeypatch):
+    """Made-up measures: in the rarer languages, too, bad texts are full of signs."""
+    monkeypatch.setattr(quality, "MAX_STRATA", 1)
+    measured = spark.range(12_000).selectExpr(
+        "id as doc_id", "case when id % 2 = 0 then 'en' when id % 4 = 1 then 'fi' else 'et' end as lang", "id % 20 > 1 as good") \
+        .selectExpr("doc_id", "lang", "good", "named_struct('n_words', 60L, 'n_repeat_words', 0L, 'symbols', if(good, 0L, 300L), "
+                    "'repeats', 0L, 'repeated_lines', 0L, 'capitals', 0L, 'exclamations', 0L, 'long_words', 0L) as m")
+    cutoffs = quality.fit_cutoffs(measured, measured.selectExpr("doc_id", "int(good) as quality"))
+    assert measured.filter(quality.passes(cutoffs) != F.col("good")).count() == 0
+
+
 def test_odd_texts_are_judged(spark):
     labels = spark.createDataFrame([(None, 1), (3, None), (3, 1)], "doc_id long, quality int")
     found = {r.doc_id: r for r in quality.judged(docs_of(spark, ODD_TEXTS, None), labels).collect()}
