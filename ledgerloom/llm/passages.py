@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.tables import carried, read_table
@@ -328,6 +328,11 @@ def _cut(whole_characters: bool):
     return run
 
 
+def block_of(doc_id: str, text: str, n_blocks: int) -> Column:
+    """The block of a row: by doc_id, or by text where there is none, so that such rows do not all meet in one block."""
+    return F.pmod(F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id)), F.lit(n_blocks))
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
                       bucket_bytes: int = BUCKET_BYTES, whole_characters: bool = False) -> DataFrame:
     """Each row of ``docs(doc_id, text)`` as ``row`` without its text, and what is left of that.
@@ -347,7 +352,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, block_bytes: int =
     rest = [F.col(f"row.`{c}`") for c in docs.columns if c != "text"]
     rows = carried(docs, id="doc_id", text="text").select(
         F.struct(*rest).alias("row"), F.col("id").cast("long"), F.col("text").cast("string").cast("binary"),
-        F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"))
+        block_of("id", "text", n_blocks).alias("block"))
     blocks = rows.groupBy("block")
     hashes = blocks.applyInArrow(_sample_hashes(window, n_buckets), "bucket long, block long, hashes binary")
     shared = hashes.groupBy("bucket").applyInArrow(_shared_hashes, "block long, hashes binary")

@@ -119,6 +119,15 @@ def test_repeated_passages_match_a_plain_search(spark, block_bytes):
     assert {r[0]: tuple(r[1:]) for r in found} == dict(enumerate(plain_removal(texts)))
 
 
+def test_rows_without_doc_id_are_dealt_over_the_blocks(spark):
+    texts = [(None, words(60, 100 + k) + " " + words(30, 2)) for k in range(40)] + [(1, words(60, 110))]
+    docs = docs_of(spark, texts)
+    assert docs.filter("doc_id is null").select(passages.block_of("doc_id", "text", 8)).distinct().count() > 4
+    found = passages.repeated_passages(docs, block_bytes=1000, bucket_bytes=4000).select(
+        "row.text_id", "n_removed", F.size("removed"), F.sha2("kept", 256)).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == dict(enumerate(plain_removal(texts)))
+
+
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     cut = passages.cut_repeated_passages(docs_of(spark, made_up_texts()))
     assert cut.columns == ["doc_id", "text", "row", "text_id"]
