@@ -4,19 +4,21 @@ A phrase can only be frequent if the two phrases one word shorter inside it
 are.  A sample proposes the frequent phrases; one pass over all texts then
 counts these and their negative border, the phrases whose shorter parts were all
 proposed but which were not proposed themselves.  When a border phrase turns
-out to be frequent, phrases that contain it may have been missed, and another
-pass counts the border around the new ones.  The passes end when a border holds
-no frequent phrase, and then none was missed.
+out to be frequent, phrases that contain it may have been missed, and a further
+pass counts all phrases around the missed ones.  That closes the search: a
+frequent phrase that the first pass did not reach contains a border phrase that
+it found frequent.
 
-Between passes the proposed phrases are known by a bit table of fixed size.  It
+Between passes the proposed phrases are known by a bit table of bounded size.  It
 never denies a phrase it holds; where it wrongly admits one, a phrase too many
-is counted.  The last pass reads the frequent phrases' words from the texts
-and counts them by their words, so that counts are exact.
+is counted.  Phrases are counted under 125-bit keys; their words are looked up at
+the end, in the sample first, and in all texts for those that it lacks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,15 +35,18 @@ TOP = 2000
 SAMPLE_EVERY = 10
 #: The sample proposes what it holds at least this share of the expected number of times.
 SAMPLE_SHARE = 0.3
-#: Size of the table that knows the proposed phrases, 16 MB.  A fuller table lets more phrases be counted, never fewer.
-TABLE_BITS = 1 << 27
+#: Bits for each phrase in the table that knows them, and the most a table may have (16 MB).
+#: A fuller table lets more phrases be counted, never fewer.
+PHRASE_BITS, TABLE_BITS = 16, 1 << 27
 NO_LANGUAGE = "und"
 #: Bytes of text worked on at a time, and phrases gathered before they are sent on.
-CHUNK, GATHERED = 4_000_000, 3_000_000
+CHUNK, GATHERED = 2_000_000, 2_000_000
+#: Words whose hashes, and phrases whose counts, a task remembers before it starts anew.
+REMEMBERED = 250_000
 
 _BREAK = b"\xff"  # never part of UTF-8 text
 _CLEANED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 10)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _SHIFT = np.uint64(29)
 
 
@@ -49,7 +54,7 @@ class WordHashes(dict):
     """Hashes of words, remembered; a break between pieces is zero."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > REMEMBERED:
             self.clear()
         found = self[word] = 0 if word == _BREAK else xxhash.xxh64_intdigest(word) | 1
         return found
@@ -61,6 +66,12 @@ class PhraseTable:
     def __init__(self, words: np.ndarray):
         self.words = words
 
+    @classmethod
+    def of(cls, keys: DataFrame, most_bits: int) -> PhraseTable:
+        """A table of the keys in the written table ``keys(key)``, sized for their number."""
+        bits = 1 << max(PHRASE_BITS * keys.count(), 1 << 12).bit_length()
+        return cls(np.zeros(min(bits, most_bits) // 64, np.uint64)).with_keys(keys)
+
     @staticmethod
     def places(keys: np.ndarray, bits: int) -> list[np.ndarray]:
         mask = np.uint64(bits - 1)
@@ -84,43 +95,65 @@ class PhraseTable:
                     [pa.array((place >> np.uint64(6)).astype(np.int64)),
                      pa.array((np.uint64(1) << (place & np.uint64(63))).view(np.int64))], names=["at", "bits"])
 
-        found = keys.mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+        found = keys.select("key").mapInArrow(run, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
         words = self.words.copy()
         words[found.column("at").to_numpy()] |= found.column("bits").to_numpy().view(np.uint64)
         return PhraseTable(words)
 
 
-def _both(inside: np.ndarray) -> np.ndarray:
-    """Places whose phrase and the one a word later are both inside."""
-    return inside[:-1] & inside[1:]
+class _Rolling:
+    """Keys of ever longer phrases at all places of a text.
 
+    A key has two parts: a number with the phrase's length in the lowest three
+    bits, by which tables know it, and one more that tells apart what shares it.
+    """
 
-def phrases_at(hashes: np.ndarray, seed: int, known: PhraseTable | None, counted: PhraseTable | None = None,
-               longest: int = MAX_WORDS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Length, places and keys of the phrases whose shorter parts ``known`` holds; all, without ``known``.
+    def __init__(self, hashes: np.ndarray, seed: int):
+        self.hashes = hashes
+        self.states = [np.full(len(hashes), seed, np.uint64), np.full(len(hashes), ~np.uint64(seed), np.uint64)]
 
-    Phrases whose shorter parts ``counted`` holds too are left out.  A key holds
-    its phrase's length in the lowest three bits.
-    """
-    size = len(hashes)
-    breaks = np.where(hashes == 0, np.arange(size), size)
-    left = np.minimum.accumulate(breaks[::-1])[::-1] - np.arange(size)
-    at, rolled = np.flatnonzero(left), np.full(size, seed, np.uint64)
-    old = np.ones(size, bool)  # phrases that a pass with ``counted`` reached
+    def keys(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        last = self.hashes[at + (length - 1)]
+        for state, factor in zip(self.states, _FACTORS):
+            mixed = (state[at] ^ last) * factor
+            mixed ^= mixed >> _SHIFT
+            state[at] = mixed
+        return self.states[0][at] & ~np.uint64(7) | np.uint64(length), self.states[1][at]
+
+
+def _words_left(hashes: np.ndarray) -> np.ndarray:
+    """Number of words from each place to the end of its piece."""
+    places = np.arange(len(hashes))
+    breaks = np.where(hashes == 0, places, len(hashes))
+    return np.minimum.accumulate(breaks[::-1])[::-1] - places
+
+
+#: Length, places and both parts of the keys of the phrases of one length.
+Phrases = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
+
+def with_known_parts(hashes: np.ndarray, seed: int, known: PhraseTable | None, longest: int) -> Iterator[Phrases]:
+    """The phrases both of whose shorter parts ``known`` holds; all, without ``known``."""
+    left, rolling = _words_left(hashes), _Rolling(hashes, seed)
+    at = np.flatnonzero(left)
     for length in range(1, longest + 1):
-        mixed = (rolled[at] ^ hashes[at + (length - 1)]) * _FACTOR
-        mixed ^= mixed >> _SHIFT
-        rolled[at] = mixed
-        keys = mixed & ~np.uint64(7) | np.uint64(length)
-        fresh = slice(None) if counted is None else ~old[at]
-        yield length, at[fresh], keys[fresh]
-        inside = np.zeros(size + 1, bool)
+        keys, checks = rolling.keys(at, length)
+        yield length, at, keys, checks
+        inside = np.zeros(len(hashes) + 1, bool)
         inside[at] = True if known is None else known.holds(keys)
-        if counted is not None:
-            before = np.zeros(size + 1, bool)
-            before[at] = old[at] & counted.holds(keys)
-            old = _both(before)
-        at = np.flatnonzero(_both(inside) & (left > length))
+        at = np.flatnonzero(inside[:-1] & inside[1:] & (left > length))
+
+
+def around(hashes: np.ndarray, seed: int, missed: PhraseTable, longest: int) -> Iterator[Phrases]:
+    """The phrases with a shorter phrase inside that ``missed`` holds."""
+    left, rolling = _words_left(hashes), _Rolling(hashes, seed)
+    within = np.zeros(len(hashes) + 1, bool)
+    for length in range(1, longest + 1):
+        at = np.flatnonzero(left >= length)
+        keys, checks = rolling.keys(at, length)
+        yield length, at[within[at]], keys[within[at]], checks[within[at]]
+        within[at] |= missed.holds(keys)
+        within[:-1] |= within[1:]
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
@@ -143,65 +176,95 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _seed(lang: str) -> int:
-    return xxhash.xxh64_intdigest(lang.encode())
+    return xxhash.xxh64_intdigest(lang.encode(), 1)  # unlike the hash of the same letters as a word
+
+
+def _key_batch(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64, copy=False).view(np.int64)) for c in columns],
+                                      names=["key", "check", "n"][:len(columns)])
 
 
-def _key_counts(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-    for start in range(0, len(distinct), 500_000):
-        end = start + 500_000
-        yield pa.RecordBatch.from_arrays([pa.array(distinct[start:end].view(np.int64)), pa.array(counts[start:end])],
-                                         names=["key", "n"])
+def _key_counts(gathered: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if not gathered:
+        return
+    keys, checks = (np.concatenate(part) for part in zip(*gathered))
+    order = np.argsort(keys)
+    keys, checks = keys[order], checks[order]
+    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])][:len(keys)])
+    counts = np.diff(np.r_[starts, len(keys)])
+    for i in range(0, len(starts), 500_000):
+        some = starts[i:i + 500_000]
+        yield _key_batch(keys[some], checks[some], counts[i:i + 500_000])
 
 
-def count_keys(texts: DataFrame, known: PhraseTable | None, counted: PhraseTable | None, least: int,
+def _all_words(lang: str) -> tuple[np.uint64, np.uint64]:
+    """The key under which a language's words are all counted, with length 0."""
+    return np.uint64(_seed(lang)) & ~np.uint64(7), np.uint64(_seed(lang))
+
+
+def count_keys(texts: DataFrame, phrases: Callable[..., Iterator[Phrases]], table: PhraseTable | None, least: int,
                longest: int) -> DataFrame:
-    """``(key)`` of the phrases of ``texts(lang, text)`` that stand at least ``least`` times, of those ``phrases_at`` gives."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((known, counted))  # two tables of fixed size
+    """A written table ``(key, check, n)`` of what stands at least ``least`` times in ``texts(lang, text)``.
+
+    ``phrases`` is ``with_known_parts`` or ``around`` and says, with ``table``,
+    which phrases are counted.  Each language's number of words is there too.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(table)  # of bounded size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, gathered, size = WordHashes(), [np.zeros(0, np.uint64)], 0
-        inside, done = shared.value
+        hashes, gathered, size = WordHashes(), [], 0
         for batch in batches:
             for lang, text in _chunks(batch):
                 words = _words(text)
                 found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                for _, _, keys in phrases_at(found, _seed(lang), inside, done, longest):
-                    gathered.append(keys)
+                yield _key_batch(*np.array([_all_words(lang)]).T, np.array([np.count_nonzero(found)]))
+                for _, _, keys, checks in phrases(found, _seed(lang), shared.value, longest):
+                    gathered.append((keys, checks))
                     size += len(keys)
                 if size > GATHERED:
                     yield from _key_counts(gathered)
-                    gathered, size = [np.zeros(0, np.uint64)], 0
+                    gathered, size = [], 0
         yield from _key_counts(gathered)
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")) \
-        .filter(F.col("n") >= least).select("key")
+    found = written(texts.mapInArrow(run, "key long, check long, n long").groupBy("key", "check")
+                    .agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("key").bitwiseAND(7) == 0)))
+    shared.destroy()
+    return found
+
 
+def phrase_texts(texts: DataFrame, frequent: PhraseTable, wanted: PhraseTable, longest: int) -> DataFrame:
+    """A written table ``(key, check, lang, phrase, size)`` of the frequent phrases in ``texts`` that are wanted."""
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, wanted))  # of bounded size
 
-def count_phrases(texts: DataFrame, frequent: PhraseTable, least: int, longest: int) -> DataFrame:
-    """``(lang, phrase, size, n)`` of the phrases that stand at least ``least`` times; the row of size 0 counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)  # a table of fixed size
+    def rows(found: dict) -> pa.RecordBatch:
+        keys, values = np.array(list(found), np.uint64).reshape(-1, 2), list(zip(*found.values())) or [(), (), ()]
+        names = [pa.array(values[0], pa.string()), pa.array(values[1], pa.binary()).cast(pa.string()),
+                 pa.array(values[2], pa.int32())]
+        return pa.RecordBatch.from_arrays([*_key_batch(*keys.T.copy()).columns, *names],
+                                          names=["key", "check", "lang", "phrase", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, inside = WordHashes(), shared.value
+        hashes, (parts, sought), seen = WordHashes(), shared.value, {}
         for batch in batches:
             for lang, text in _chunks(batch):
                 words = _words(text)
                 found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-                phrases, sizes, counts = [b""], [0], [np.count_nonzero(found)]
-                for length, at, keys in phrases_at(found, _seed(lang), inside, None, longest):
-                    kept = inside.holds(keys)
-                    _, first, times = np.unique(keys[kept], return_index=True, return_counts=True)
-                    phrases += [b" ".join(words[i:i + length]) for i in at[kept][first].tolist()]
-                    sizes += [length] * len(first)
-                    counts += times.tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(sizes)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "size", "n"])
-
-    return texts.mapInArrow(run, "lang string, phrase string, size int, n long") \
-        .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("size") == 0))
+                seen[_all_words(lang)] = lang, b"", 0
+                for length, at, keys, checks in with_known_parts(found, _seed(lang), parts, longest):
+                    kept = np.flatnonzero(sought.holds(keys))
+                    kept = kept[np.unique(checks[kept], return_index=True)[1]]
+                    for key, check, i in zip(keys[kept].tolist(), checks[kept].tolist(), at[kept].tolist()):
+                        if (key, check) not in seen:
+                            seen[key, check] = lang, b" ".join(words[i:i + length]), length
+                if len(seen) > REMEMBERED:
+                    yield rows(seen)
+                    seen = {}
+        yield rows(seen)
+
+    found = written(texts.mapInArrow(run, "key long, check long, lang string, phrase string, size int")
+                    .dropDuplicates(["key", "check"]))
+    shared.destroy()
+    return found
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS,
@@ -218,28 +281,35 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         .filter("text is not null")
     sample = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(sample_every)) == 0)
     texts, sample = texts.select("lang", "text"), sample.select("lang", "text")
-    none = PhraseTable(np.zeros(table_bits // 64, np.uint64))
     proposed_at = max(2, int(SAMPLE_SHARE * min_count / sample_every))
-    known, counted, frequent = none.with_keys(count_keys(sample, None, None, proposed_at, longest)), None, none
-    while True:
-        found = written(count_keys(texts, known, counted, min_count, longest))
-        frequent = frequent.with_keys(found)
-        missed = written(_outside(found, known, longest))
-        if missed.isEmpty():
-            return written(count_phrases(texts, frequent, min_count, longest))
-        known, counted = known.with_keys(missed), known
+    known = PhraseTable.of(count_keys(sample, with_known_parts, None, proposed_at, longest), table_bits)
+    frequent = count_keys(texts, with_known_parts, known, min_count, longest)
+    missed = _outside(frequent, known, longest)
+    if not missed.isEmpty():
+        frequent = written(frequent.unionByName(
+            count_keys(texts, around, PhraseTable.of(missed, table_bits), min_count, longest)).dropDuplicates(["key", "check"]))
+    parts = PhraseTable.of(frequent, table_bits)
+    named = phrase_texts(sample, parts, parts, longest)
+    nameless = written(frequent.join(named, ["key", "check"], "left_anti"))
+    if not nameless.isEmpty():
+        named = named.unionByName(phrase_texts(texts, parts, PhraseTable.of(nameless, table_bits), longest)) \
+            .dropDuplicates(["key", "check"])
+    return written(frequent.join(named, ["key", "check"]).select("lang", "phrase", "size", "n"))
 
 
 def _outside(keys: DataFrame, known: PhraseTable, longest: int) -> DataFrame:
-    """The keys of phrases that the table lacks and that longer phrases may hold."""
-    shared = keys.sparkSession.sparkContext.broadcast(known)
+    """A written table of the keys that ``known`` lacks and that longer phrases may hold."""
+    shared = keys.sparkSession.sparkContext.broadcast(known)  # of bounded size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = batch.column("key").to_numpy().view(np.uint64)
-            missed = ~shared.value.holds(found) & ((found & np.uint64(7)) < longest)
-            yield batch.filter(pa.array(missed))
-    return keys.mapInArrow(run, "key long")
+            length = found & np.uint64(7)
+            yield batch.filter(pa.array(~shared.value.holds(found) & (length > 0) & (length < longest)))
+
+    missed = written(keys.select("key").mapInArrow(run, "key long"))
+    shared.destroy()
+    return missed
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, top: int = TOP,
