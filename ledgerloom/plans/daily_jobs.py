@@ -8,9 +8,12 @@ committed date without losing any; asking for a date earlier than that is an err
 history keeps open versions apart from closed ones, so each apply rewrites only
 the open set and appends what it closed.
 
-Two methods give the same history: ``"stepwise"``, the default, applies and
-commits one date at a time; ``"replay"`` computes a backlog of dates in one pass
-and commits them together.
+Two methods give the same history.  ``"change_sets"``, the default, computes all
+pending dates in one pass and writes one folder per date with the versions that
+the date opened or closed.  Each date is then a commit that adds its folder, and
+the last one folds them into the open and closed versions.  ``"stepwise"``
+computes, writes and commits one date at a time.  ``daily_history`` reads the
+table at any moment, also after a stop between two dates.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from ledgerloom.sources.store import TableStore
 
 STATE = "__state"
 OPEN_PART = f"{STATE}=open"
+CHANGES = f"{STATE}=changes-"
 
 
 def _pending(store: TableStore, table: str, snapshots: DataFrame,
@@ -50,54 +54,112 @@ def _pending(store: TableStore, table: str, snapshots: DataFrame,
 
 
 def apply_snapshots(store: TableStore, table: str, spec: FeedSpec, snapshots: DataFrame,
-                    dates: Sequence[dt.date] | None = None, method: str = "stepwise",
+                    dates: Sequence[dt.date] | None = None, method: str = "change_sets",
                     now: dt.datetime | None = None) -> DataFrame:
     """Apply pending snapshot dates to the stored history ``table``; return the whole history.
 
     Rows with a NULL key part and keys delivered with differing rows on a date
     are set aside in ``<table>_quarantine`` and leave their key unchanged.
     """
+    if method not in ("change_sets", "stepwise"):
+        raise ValueError(f"unknown method {method!r}")
     snapshots = snapshots.select(*spec.columns)
     pending = _pending(store, table, snapshots, dates)
-    quarantine_table = f"{table}_quarantine"
-    if method == "replay" and pending:
-        open_now = _open_versions(store, table)
-        wanted = snapshots.sparkSession.createDataFrame([(d,) for d in pending], "record_date date")
-        # One row per pending date: a size-bounded broadcast.
-        batches = snapshots.join(F.broadcast(wanted), "record_date", "left_semi").select(*spec.columns)
-        clean, conflicts, quarantined = prepare_batch(batches, spec.keys, "record_date")
-        # Both the history and the quarantine writes need the prepared batch: prepare it once.
-        clean.persist(StorageLevel.MEMORY_AND_DISK)
-        conflicts.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            versions, _, _ = scd2_replay(open_now, batches, spec.keys, spec.tracked, pending, now=now,
-                                         prepared=(clean, conflicts, quarantined))
-            store.replace(quarantine_table, quarantined, part=f"applied={pending[0]}..{pending[-1]}")
-            _commit(store, table, versions, pending[-1], f"{pending[0]}..{pending[-1]}")
-        finally:
-            clean.unpersist()
-            conflicts.unpersist()
-    elif method == "stepwise":
+    if pending:
+        _fold_changes(store, table, spec)
+    if pending and method == "change_sets":
+        _apply_change_sets(store, table, spec, snapshots, pending, now)
+    elif pending:
         for d in pending:
             open_now = _open_versions(store, table)
             if open_now is None:
                 open_now = empty_history(snapshots)
             after, _, quarantined = scd2_apply(open_now, snapshots, spec.keys, spec.tracked, d, now=now)
-            store.replace(quarantine_table, quarantined, part=f"applied={d}")
+            store.replace(f"{table}_quarantine", quarantined, part=f"applied={d}")
             _commit(store, table, after, d, str(d))
-    elif method != "replay":
-        raise ValueError(f"unknown method {method!r}")
-    history = store.read(table)
+    history = daily_history(store, table, spec)
     if history is None:
         raise ValueError(f"{table}: no snapshot dates to apply")
-    return history.drop(STATE)
+    return history
+
+
+def _apply_change_sets(store: TableStore, table: str, spec: FeedSpec, snapshots: DataFrame, pending: list[dt.date],
+                       now: dt.datetime | None) -> None:
+    """Apply ``pending`` in one pass, then commit date by date."""
+    wanted = snapshots.sparkSession.createDataFrame([(d,) for d in pending], "record_date date")
+    # One row per pending date: a size-bounded broadcast.
+    batches = snapshots.join(F.broadcast(wanted), "record_date", "left_semi").select(*spec.columns)
+    clean, conflicts, quarantined = prepare_batch(batches, spec.keys, "record_date")
+    # Both the history and the quarantine writes need the prepared batch: prepare it once.
+    clean.persist(StorageLevel.MEMORY_AND_DISK)
+    conflicts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.replace(f"{table}_quarantine", quarantined, part=f"applied={pending[0]}..{pending[-1]}")
+        versions, _, _ = scd2_replay(_open_versions(store, table), batches, spec.keys, spec.tracked, pending, now=now,
+                                     prepared=(clean, conflicts, quarantined))
+        label = str(pending[-1]) if len(pending) == 1 else f"{pending[0]}..{pending[-1]}"
+        final = store.stage(table, _with_state(versions, label), STATE, ["open"])
+    finally:
+        clean.unpersist()
+        conflicts.unpersist()
+    if len(pending) > 1:
+        versions = store.spark.read.schema(versions.schema).parquet(*final.values())
+        changes = store.stage(table, _changes(versions, pending), STATE, [f"changes-{d}" for d in pending[:-1]])
+        for d in pending[:-1]:
+            store.adopt(table, {f"{CHANGES}{d}": changes[f"{CHANGES}{d}"]}, d)
+    store.adopt(table, final, pending[-1], [f"{CHANGES}{d}" for d in pending[:-1]])
+
+
+def _changes(versions: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """What each of ``dates`` but the last did: versions it opened, as they then were, and versions it closed."""
+    first, last = F.lit(dates[0]), F.lit(dates[-1])
+    opened = versions.filter(F.col("valid_from").between(first, last)) \
+        .withColumns({STATE: F.col("valid_from"), "valid_to": F.lit(OPEN_DATE), "delete_flag": F.lit(0)})
+    closed = versions.filter(F.col("valid_to") < last).withColumn(STATE, F.date_add("valid_to", 1))
+    return opened.unionByName(closed).filter(F.col(STATE) < last) \
+        .withColumn(STATE, F.concat(F.lit("changes-"), F.col(STATE).cast("string")))
+
+
+def daily_history(store: TableStore, table: str, spec: FeedSpec) -> DataFrame | None:
+    """The stored history as of its last committed date; None if there is none.
+
+    After a stop between two dates, versions closed since the last folding also
+    stand in the table as they were when open; the closed form counts.
+    """
+    stored = store.read(table)
+    if stored is None:
+        return None
+    stored = stored.drop(STATE)
+    if not _change_parts(store, table):
+        return stored
+    is_open, version = F.col("valid_to") == F.lit(OPEN_DATE), [*spec.keys, "valid_from"]
+    ended = stored.filter(~is_open)
+    return stored.filter(is_open).join(ended.select(*version), version, "left_anti").select(*stored.columns) \
+        .unionByName(ended)
+
+
+def _change_parts(store: TableStore, table: str) -> list[str]:
+    return [part for part in store.current_paths(table) if part.startswith(CHANGES)]
+
+
+def _fold_changes(store: TableStore, table: str, spec: FeedSpec) -> None:
+    """Fold the change sets that a stopped run left into the open and closed versions."""
+    left = _change_parts(store, table)
+    if left:
+        applied = store.applied_through(table)
+        closed = [p for p in store.current_paths(table) if p not in left and p != OPEN_PART]
+        store.commit_partitioned(table, _with_state(daily_history(store, table, spec), f"through-{applied}"), STATE,
+                                 applied_through=applied, required=["open"], retired=[*left, *closed])
+
+
+def _with_state(versions: DataFrame, label: str) -> DataFrame:
+    state = F.when(F.col("valid_to") == F.lit(OPEN_DATE), F.lit("open")).otherwise(F.lit(f"closed-{label}"))
+    return versions.drop(STATE).withColumn(STATE, state)
 
 
 def _commit(store: TableStore, table: str, versions: DataFrame, last: dt.date, label: str) -> None:
     """Write the new open set and the newly closed versions in one job and commit them together."""
-    state = F.when(F.col("valid_to") == F.lit(OPEN_DATE), F.lit("open")).otherwise(F.lit(f"closed-{label}"))
-    store.commit_partitioned(table, versions.drop(STATE).withColumn(STATE, state), STATE,
-                             applied_through=last, required=["open"])
+    store.commit_partitioned(table, _with_state(versions, label), STATE, applied_through=last, required=["open"])
 
 
 def _open_versions(store: TableStore, table: str) -> DataFrame | None:
@@ -111,25 +173,25 @@ def _daily_job(spark, data_dir, feed, spec, store, method):
 
 
 def dim_customers_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                              method: str = "stepwise") -> DataFrame:
+                              method: str = "change_sets") -> DataFrame:
     """Customer history maintained from full daily snapshots, all dates in order."""
     return _daily_job(spark, data_dir, "customer_snapshots", CUSTOMERS, store, method)
 
 
 def dim_accounts_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                             method: str = "stepwise") -> DataFrame:
+                             method: str = "change_sets") -> DataFrame:
     """Account history maintained from full daily snapshots, all dates in order."""
     return _daily_job(spark, data_dir, "account_snapshots", ACCOUNTS, store, method)
 
 
 def bridge_cust_acct_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                 method: str = "stepwise") -> DataFrame:
+                                 method: str = "change_sets") -> DataFrame:
     """Customer-account link history maintained from full daily snapshots."""
     return _daily_job(spark, data_dir, "link_snapshots", CUST_ACCT, store, method)
 
 
 def fact_transactions_daily_apply(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                  method: str = "stepwise") -> DataFrame:
+                                  method: str = "change_sets") -> DataFrame:
     """Transaction history in daily mode: each landing date's slice is that day's full batch.
 
     Keys absent from a day's slice are soft-deleted, as daily mode does for

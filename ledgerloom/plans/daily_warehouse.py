@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end, months_of, require_month
 from ledgerloom.operators.replay import distinct_dates
-from ledgerloom.plans.daily_jobs import OPEN_PART, STATE, apply_snapshots
+from ledgerloom.plans.daily_jobs import OPEN_PART, STATE, apply_snapshots, daily_history
 from ledgerloom.plans.runs import run_store
 from ledgerloom.plans.warehouse import GOLD_SOURCES, MONTH, gold_batch, load_gold_month, publish_report
 from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, DAILY_FEEDS
@@ -34,7 +34,7 @@ def run_daily(spark: SparkSession, data_dir: str, month=None, store: TableStore
             if day in dates[name] and day not in store.applied_dates(table):
                 apply_snapshots(store, table, spec, feeds[name], [day])
     for table, spec in GOLD_SOURCES.items():
-        history = store.read(f"{spec.history}_daily")
+        history = daily_history(store, f"{spec.history}_daily", spec)
         load_gold_month(store, table, gold_batch(table, history, month), month)
     report = publish_report(spark, store)
     return report.filter(F.col(MONTH) == F.lit(month))

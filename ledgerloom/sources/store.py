@@ -3,8 +3,8 @@
 Plain Parquet has no transactions: overwriting a path that the same plan reads
 deletes the input first, and a failed overwrite leaves nothing behind.  Every
 write here therefore goes to a new version folder, and the version becomes
-current only when one row per written part is appended to the table's commit
-log, itself a Parquet dataset written by a Spark job.  Readers see the latest
+current only when a file with one line per written part joins the table's commit
+log, under its final name and whole.  Readers see the latest
 committed version of every part, so a failed run leaves the earlier table
 readable and a half-written version is never read.
 
@@ -18,6 +18,7 @@ assumed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -76,43 +77,70 @@ class TableStore:
 
     def _append_log(self, table: str, rows: list[tuple]) -> None:
         known = self._log(table)
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_dir(table))
-        self._logs[table] = known + [T.Row(part=r[0], path=r[1], seq=r[2], applied_through=r[3],
-                                           committed_at=r[4]) for r in rows]
-
-    def commit_partitioned(self, table: str, df: DataFrame, column: str,
-                           applied_through: dt.date | None = None,
-                           required: list[str] | None = None, retired: Iterable[str] = ()) -> dict[str, str]:
-        """Replace one part per value of ``column`` with a single partitioned write.
-
-        The rows are written once, laid out in one folder per value; each folder
-        then becomes that part's current version.  Parts without rows in ``df``
-        keep their previous version, except the ``required`` values, which
-        become empty when ``df`` has no rows for them, and the ``retired`` parts,
-        which leave the table.
+        found = [T.Row(**dict(zip(LOG_SCHEMA.names, row))) for row in rows]
+        lines = "".join(json.dumps({k: v.isoformat() if isinstance(v, dt.date) else v for k, v in row.asDict().items()})
+                        + "\n" for row in found)
+        fs, folder = self._file_system(self._log_dir(table))
+        name = f"{rows[0][2]}-{uuid.uuid4().hex[:8]}.json"
+        unfinished = self.spark._jvm.org.apache.hadoop.fs.Path(folder, f".{name}")
+        out = fs.create(unfinished)
+        out.write(lines.encode())
+        out.close()
+        if not fs.rename(unfinished, self.spark._jvm.org.apache.hadoop.fs.Path(folder, name)):
+            raise OSError(f"{table}: the commit {name} could not be given its name")
+        self._logs[table] = known + found
+
+    def _file_system(self, folder: str):
+        """The file system that holds ``folder``, and the folder as its path."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def stage(self, table: str, df: DataFrame, column: str, required: Iterable[str] = ()) -> dict[str, str]:
+        """Write ``df`` once, in one folder per value of ``column``; return each part's folder.
+
+        The parts stay unread until ``adopt`` makes them current.  ``required``
+        values get an empty folder when ``df`` has no rows for them.
         """
-        seq = time.time_ns()
-        base = f"{self.table_dir(table)}/batch/v={seq}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.table_dir(table)}/batch/v={time.time_ns()}-{uuid.uuid4().hex[:8]}"
         # Rebalance by the part value: adaptive execution sizes the write tasks,
         # so a part gets a few well-sized files instead of one per upstream task.
         laid_out = df.withColumn("__part", F.col(column).cast("string")).hint("rebalance", "__part")
         laid_out.write.mode("errorifexists").partitionBy("__part").parquet(base)
-        # A file listing of what was written; the schema is given, so no footer is read.
-        listing = self.spark.read.schema(laid_out.drop("__part").schema).parquet(base).inputFiles()
-        values = sorted({f.split("__part=")[1].split("/")[0] for f in listing if "__part=" in f})
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        written = {f"{column}={v}": f"{base}/__part={v}" for v in values}
-        for v in required or []:
-            if v not in values:
+        written = {f"{column}={v}": f"{base}/__part={v}" for v in self._folders(base, "__part=")}
+        for v in required:
+            if f"{column}={v}" not in written:
                 empty = f"{base}/__empty={v}"
                 df.limit(0).write.mode("errorifexists").parquet(empty)
                 written[f"{column}={v}"] = empty
-        if written:
-            rows = [(p, path, seq, applied_through, now) for p, path in written.items()]
-            self._append_log(table, rows + self._retired(retired, seq))
         return written
 
+    def _folders(self, base: str, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the folders in ``base``: one listing, no files."""
+        fs, folder = self._file_system(base)
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(n.removeprefix(prefix) for n in names if n.startswith(prefix))
+
+    def adopt(self, table: str, staged: Mapping[str, str], applied_through: dt.date | None = None,
+              retired: Iterable[str] = ()) -> None:
+        """Make staged parts current and take ``retired`` ones out of the table, in one log append."""
+        seq, now = time.time_ns(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(part, path, seq, applied_through, now) for part, path in staged.items()]
+        if rows:
+            self._append_log(table, rows + self._retired(retired, seq))
+
+    def commit_partitioned(self, table: str, df: DataFrame, column: str,
+                           applied_through: dt.date | None = None,
+                           required: Iterable[str] = (), retired: Iterable[str] = ()) -> dict[str, str]:
+        """Replace one part per value of ``column`` with a single partitioned write.
+
+        Parts without rows in ``df`` keep their previous version, except the
+        ``required`` values, which become empty when ``df`` has no rows for
+        them, and the ``retired`` parts, which leave the table.
+        """
+        staged = self.stage(table, df, column, required)
+        self.adopt(table, staged, applied_through, retired)
+        return staged
+
     def replace(self, table: str, df: DataFrame, part: str = "",
                 applied_through: dt.date | None = None) -> str:
         """Make ``df`` the new content of one part (the whole table by default)."""
@@ -129,7 +157,7 @@ class TableStore:
 
     def _read_log(self, table: str) -> list[T.Row]:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_dir(table))
+            log = self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(table))
         except Exception as exc:  # a table never committed has no log folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []

@@ -8,6 +8,7 @@ from ledgerloom.operators.replay import scd2_replay
 from ledgerloom.plans import daily_jobs as D
 from ledgerloom.plans.runs import run_store
 from ledgerloom.schemas import CUSTOMERS, FeedSpec, OPEN_DATE
+from ledgerloom.sources.store import TableStore
 from pyspark.sql import types as T
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType()),
@@ -85,7 +86,7 @@ def test_quarantined_key_is_left_unchanged(spark):
 
 @pytest.mark.parametrize("job", ["dim_customers_daily_apply", "bridge_cust_acct_daily_apply",
                                  "dim_accounts_daily_apply"])
-def test_replay_equals_stepwise(spark, odd, job):
+def test_change_sets_equal_stepwise(spark, odd, job):
     a = getattr(D, job)(spark, odd)
     b = getattr(D, job)(spark, odd, method="stepwise")
     cols = [c for c in a.columns if c != "updated_at"]
@@ -129,6 +130,57 @@ def test_history_intervals_are_sound(spark, odd):
 def test_daily_history_column_layout(spark, sf0001, job, spec):
     from ledgerloom.schemas import FEEDS, HISTORY_COLUMNS
 
-    for method in ("replay", "stepwise"):
+    for method in ("change_sets", "stepwise"):
         df = getattr(D, job)(spark, sf0001, method=method)
         assert df.columns == FEEDS[spec].columns + HISTORY_COLUMNS
+
+
+class StoppingStore(TableStore):
+    """A store whose run is stopped at one of its writes or commits."""
+
+    def __init__(self, spark, root, stop_at):
+        super().__init__(spark, root)
+        self.calls, self.stop_at = 0, stop_at
+
+    def _step(self):
+        self.calls += 1
+        if self.calls == self.stop_at:
+            raise KeyboardInterrupt
+
+    def _append_log(self, table, rows):
+        self._step()
+        super()._append_log(table, rows)
+
+    def stage(self, *args, **kwargs):
+        self._step()
+        return super().stage(*args, **kwargs)
+
+
+def test_a_stop_at_any_write_or_between_dates_loses_nothing(spark):
+    """Made-up snapshots: keys change, leave, return and arrive in conflict."""
+    days = {1: [("A", "x"), ("B", "x"), ("C", "x")], 2: [("A", "y"), ("B", "x"), ("D", "x")],
+            3: [("A", "y"), ("B", "u"), ("B", "v"), ("C", "x"), (None, "x")], 4: [("A", "x"), ("C", "z")], 5: [("C", "z"), ("B", "w")]}
+    snaps = spark.createDataFrame([(k, v, day(d)) for d, batch in days.items() for k, v in batch], SCHEMA).cache()
+    after = {None: []}
+    stepwise = run_store(spark)
+    for d in days:
+        after[day(d)] = _history_tuples(D.apply_snapshots(stepwise, "h", SPEC, snaps, [day(d)], method="stepwise"))
+
+    seen, stop_at = set(), 1
+    while True:
+        root = run_store(spark).root
+        store = StoppingStore(spark, root, stop_at)
+        try:
+            D.apply_snapshots(store, "h", SPEC, snaps)
+            break
+        except KeyboardInterrupt:
+            pass
+        reread = TableStore(spark, root)
+        applied = reread.applied_through("h")
+        stored = D.daily_history(reread, "h", SPEC)
+        assert (_history_tuples(stored) if stored is not None else []) == after[applied]
+        assert _history_tuples(D.apply_snapshots(reread, "h", SPEC, snaps)) == after[day(5)]
+        assert _history_tuples(reread.read("h")) == after[day(5)]
+        seen.add(applied)
+        stop_at += 1
+    assert seen == {None, *map(day, range(1, 5))} and stop_at > 7
