@@ -83,6 +83,67 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
         _now(now).alias("updated_at"))
 
 
+def missing_rows(feed: DataFrame, history: DataFrame, date_col: str = "record_date") -> DataFrame:
+    """Feed rows that the history has no version for yet, repeats included.
+
+    A backfilled history has one version per feed row, so a row that stands more
+    often in the feed than in the history is new, whatever its date.  Only dates
+    with more feed rows than versions are compared in full.
+    """
+    columns = feed.columns
+    per_date = feed.groupBy(date_col).agg(F.count(F.lit(1)).alias("__landed")).join(
+        history.groupBy(date_col).agg(F.count(F.lit(1)).alias("__stored")), date_col, "left")
+    # At most one row per calendar day of the data.
+    behind = [r[0] for r in per_date.filter(F.col("__landed") > F.coalesce("__stored", F.lit(0))).select(date_col).collect()]
+    on_these = F.col(date_col).isin(behind)
+    both = feed.filter(on_these).withColumn("__n", F.lit(1)).unionByName(
+        history.filter(on_these).select(*columns).withColumn("__n", F.lit(-1)))
+    return both.groupBy(*columns).agg(F.sum("__n").alias("__n")).filter("__n > 0") \
+        .withColumn("__n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__n")))).drop("__n")
+
+
+def scd2_splice(history: DataFrame, landed: DataFrame, keys: Sequence[str], check_cols: Sequence[str],
+                date_col: str = "record_date", now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Add feed rows of any date to a backfilled history, as a rebuild would have placed them.
+
+    Returns ``(added, shortened)``: one new version per landed row, and the keys,
+    ``valid_from``, ``valid_to`` and ``old_valid_to`` of the stored versions that
+    now end earlier.  All other versions stay as they are.  Of the rows of a key
+    and date, the one with the highest ``row_hash`` holds until the next date,
+    stored or landed; the others end the day before they start.  So a stored
+    version can be identified by its key and start among those that do not.
+
+    Only stored versions that end on or after the first landed date are read,
+    and each key is ordered by its dates, one narrow row per date.
+    """
+    keys, columns = list(keys), landed.columns
+    rows = landed.withColumn("row_hash", row_hash(check_cols)) \
+        .groupBy(*columns, "row_hash").agg(F.count(F.lit(1)).alias("__copies"))
+    news = rows.groupBy(*keys, F.col(date_col).alias("valid_from")).agg(F.max("row_hash").alias("__new"))
+    first = landed.agg(F.min(date_col)).first()[0]
+    holding = history.filter((F.col("valid_to") >= F.col("valid_from")) & (F.col("valid_to") >= F.lit(first)))
+    holding = null_safe_join(holding.select(*keys, "valid_from", F.col("row_hash").alias("__old"),
+                                            F.col("valid_to").alias("old_valid_to")),
+                             news.select(*keys).distinct(), keys, "left_semi")
+    by_key = Window.partitionBy(*keys).orderBy("valid_from")
+    dates = news.unionByName(holding, allowMissingColumns=True).groupBy(*keys, "valid_from").agg(
+        *[F.max(c).alias(c) for c in ("__new", "__old", "old_valid_to")]) \
+        .withColumn("__end", F.coalesce(F.date_sub(F.lead("valid_from").over(by_key), 1), _open())) \
+        .withColumn("__wins", F.coalesce(F.col("__new") > F.col("__old"), F.col("__new").isNotNull()))
+    before = F.date_sub("valid_from", 1)
+    shortened = dates.withColumn("valid_to", F.when(F.col("__wins"), before).otherwise(F.col("__end"))) \
+        .filter("valid_to < old_valid_to").select(*keys, "valid_from", "valid_to", "old_valid_to")
+
+    placed = null_safe_join(rows.withColumn("valid_from", F.col(date_col)),
+                            dates.filter("__new is not null").select(*keys, "valid_from", "__new", "__wins", "__end"),
+                            [*keys, "valid_from"], "inner")
+    holds = F.col("__wins") & (F.col("row_hash") == F.col("__new")) & (F.col("__copy") == 1)
+    added = placed.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies")))).select(
+        *columns, "row_hash", "valid_from", F.when(holds, F.col("__end")).otherwise(before).alias("valid_to"),
+        F.lit(0).cast("int").alias("delete_flag"), _now(now).alias("updated_at"))
+    return added, shortened
+
+
 def empty_history(batch: DataFrame, business_date: dt.date | None = None) -> DataFrame:
     """A zero-row history with the batch's columns and the history columns."""
     d = F.lit(business_date).cast("date") if business_date else F.lit(None).cast("date")

@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import add_months, month_start, require_month
-from ledgerloom.operators.history import null_safe_join
+from ledgerloom.functions.dates import add_months, month_end, month_start, require_month
+from ledgerloom.operators.history import missing_rows, null_safe_join, scd2_splice
 from ledgerloom.plans.daily_jobs import OPEN_PART, STATE
 from ledgerloom.plans.reports import load_all_gold, load_gold_months, monthly_totals
-from ledgerloom.plans.runs import load_feeds, run_store
+from ledgerloom.plans.runs import load_feeds, run_store, written_once
 from ledgerloom.plans.warehouse import (
     GOLD_KEYS, MONTH, Histories, backfill, gold_month, report_for,
 )
@@ -24,7 +24,7 @@ from ledgerloom.schemas import FEEDS, OPEN_DATE, FeedSpec
 from ledgerloom.sources import catalog
 from ledgerloom.sources.store import TableStore, part_name
 
-VERSION_CHANGES = "table_name string, key1 string, key2 string, change string, valid_from date, valid_to date"
+VERSION_CHANGES = "table_name string, key1 string, key2 string, change string, valid_from date, valid_to date, old_valid_to date"
 
 RESTATED = (f"{MONTH} date, cust_id string, cust_name string, cust_no string, total_active_accounts long, "
             "debit_trans_count long, debit_amount double, credit_trans_count long, credit_amount double, "
@@ -42,45 +42,61 @@ def _key_columns(keys) -> list[F.Column]:
 
 
 def catch_up(store: TableStore, spec: FeedSpec, feed: DataFrame) -> DataFrame | None:
-    """Add the feed rows later than the stored history to it; return the versions added or closed.
-
-    New rows are later than every stored one, so they can only close the open
-    version of their key, and their own intervals follow from the new rows
-    alone.  Open versions are kept apart from closed ones: a load reads and
-    rewrites the open set and adds one part of closed versions, committed
-    together.  A history written whole is split so by its first catch-up.
-    None when nothing is new.
+    """Splice the feed rows that the stored history lacks into it; return the versions added or shortened.
+
+    Rows may be of any date and land in any order: each takes its place among
+    its key's versions, and only the neighbours' intervals change.  Open
+    versions are kept apart from closed ones, so a load rewrites the open set and
+    the parts with a version that changes, and adds one part of closed
+    versions, all committed together.  A history written whole is split so by
+    its first load.  Landing rows again adds nothing.  None when nothing is new.
     """
     table = spec.history
-    whole = OPEN_PART not in store.current_paths(table)
-    stored = store.read(table, parts=None if whole else [OPEN_PART]).drop(STATE)
-    loaded = stored.agg(F.max("valid_from")).first()[0] or dt.date.min
-    landed = feed.select(*spec.columns).filter(F.col("record_date") > F.lit(loaded))
-    last = landed.agg(F.max("record_date")).first()[0]
-    if last is None:
+    parts = store.current_paths(table)
+    stored = store.read(table)
+    if OPEN_PART not in parts:
+        is_open = F.col("valid_to") == F.lit(OPEN_DATE)
+        stored = stored.withColumn(STATE, F.when(is_open, "open").otherwise("closed-0"))
+    landed = written_once(missing_rows(feed.select(*spec.columns), stored))
+    if landed.isEmpty():
         return None
-
-    closed_part = f"closed-{last}"
-    is_open = F.col("valid_to") == F.lit(OPEN_DATE)
-    next_dates = landed.groupBy(*spec.keys).agg(F.min("record_date").alias("__next"))
-    known = null_safe_join(stored.filter(is_open), next_dates, spec.keys, "left")
-    closes = F.col("__next").isNotNull()
-    known = known.withColumn("valid_to", F.when(closes, F.date_sub("__next", 1)).otherwise(F.col("valid_to"))) \
-        .withColumn("updated_at", F.when(closes, F.current_timestamp()).otherwise(F.col("updated_at"))) \
-        .select(*stored.columns)
-    content = known.unionByName(backfill(landed, spec)) \
-        .withColumn(STATE, F.when(is_open, F.lit("open")).otherwise(F.lit(closed_part)))
-    if whole:
-        content = content.unionByName(stored.filter(~is_open).withColumn(STATE, F.lit("closed")))
-    store.commit_partitioned(table, content, STATE, applied_through=last, required=["open"],
-                             retired=[""] if whole else [])
+    added, shortened = (written_once(df) for df in scd2_splice(stored, landed, spec.keys, spec.tracked))
+
+    version = [*spec.keys, "valid_from"]
+    holding = F.col("valid_to") >= F.col("valid_from")
+    changed = written_once(null_safe_join(stored.filter(holding), shortened.select(*version, F.col("valid_to").alias("__end")),
+                                          version, "inner"))
+    # At most one row per part of the table.
+    touched = sorted({"open", *(r[0] for r in changed.select(STATE).distinct().collect())})
+    kept = stored.filter(F.col(STATE).isin(touched)) if OPEN_PART in parts else stored
+    unchanged = null_safe_join(kept.filter(holding), shortened.select(*version), version, "left_anti") \
+        .unionByName(kept.filter(~holding))
+    ended = changed.withColumns({"valid_to": F.col("__end"), "updated_at": F.current_timestamp()}).drop("__end")
+    newly_closed = f"closed-{max(1, len(parts))}"
+    state = F.when(F.col("valid_to") == F.lit(OPEN_DATE), "open") \
+        .when(F.coalesce(F.col(STATE) != "open", F.lit(False)), F.col(STATE)).otherwise(newly_closed)
+    content = unchanged.unionByName(ended).unionByName(added, allowMissingColumns=True).withColumn(STATE, state)
+    last = max(filter(None, [store.applied_through(table), landed.agg(F.max("record_date")).first()[0]]))
+    store.commit_partitioned(table, content, STATE, applied_through=last,
+                             required=[s for s in touched if OPEN_PART in parts or s == "open"],
+                             retired=[] if OPEN_PART in parts else [""])
     catalog.follow(store, table, catalog.SILVER)
+    columns = [F.lit(table).alias("table_name"), *_key_columns(spec.keys)]
+    return added.select(*columns, F.lit("added").alias("change"), "valid_from", "valid_to",
+                        F.lit(None).cast("date").alias("old_valid_to")).unionByName(
+        shortened.select(*columns, F.lit("shortened").alias("change"), "valid_from", "valid_to", "old_valid_to"))
+
 
-    added = F.col("valid_from") > F.lit(loaded)
-    touched = store.read(table, content.schema, [OPEN_PART, part_name(STATE, closed_part)])
-    return touched.filter(added | ~is_open).select(
-        F.lit(table).alias("table_name"), *_key_columns(spec.keys),
-        F.when(added, F.lit("added")).otherwise(F.lit("closed")).alias("change"), "valid_from", "valid_to")
+def _caught_up(store: TableStore, feeds: dict[str, DataFrame], stored_before: F.Column) -> DataFrame:
+    """Bring the four histories up to date with their feeds; histories not stored yet start from ``stored_before``."""
+    changes = store.spark.createDataFrame([], VERSION_CHANGES)
+    for name, spec in FEEDS.items():
+        if not store.exists(spec.history):
+            store.replace(spec.history, backfill(feeds[name].filter(stored_before), spec))
+        changed = catch_up(store, spec, feeds[name])
+        if changed is not None:
+            changes = changes.unionByName(changed)
+    return changes
 
 
 def core_history_catch_up(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None,
@@ -92,17 +108,25 @@ def core_history_catch_up(spark: SparkSession, data_dir: str, cutoff: dt.date |
     versions: a change log says nothing about absent keys.  Each history is
     committed on its own, so a restart continues with those still behind.
     """
-    store = store or run_store(spark)
-    feeds = load_feeds(spark, data_dir)
-    earlier = _before(feeds, cutoff or require_month(None))
-    changes = spark.createDataFrame([], VERSION_CHANGES)
-    for name, spec in FEEDS.items():
-        if not store.exists(spec.history):
-            store.replace(spec.history, backfill(earlier[name], spec))
-        changed = catch_up(store, spec, feeds[name])
-        if changed is not None:
-            changes = changes.unionByName(changed)
-    return changes
+    earlier = F.col("record_date") < F.lit(cutoff or require_month(None))
+    changes = _caught_up(store or run_store(spark), load_feeds(spark, data_dir), earlier)
+    was_open = F.col("old_valid_to") == F.lit(OPEN_DATE)
+    return changes.withColumn("change", F.when(was_open, "closed").otherwise(F.col("change"))).drop("old_valid_to")
+
+
+def history_gap_repair(spark: SparkSession, data_dir: str, first: dt.date | None = None, last: dt.date | None = None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Repair the four histories after an outage in which the rows dated ``first`` to ``last`` did not land.
+
+    By default the outage is the month before last.  Histories not stored yet
+    are first rebuilt from the rows outside it.  The missed rows then take their
+    places behind versions that are already stored; returned are the versions
+    added and those that now end earlier, with their end before the repair.
+    """
+    first = first or add_months(require_month(None), -1)
+    last = last or month_end(first)
+    outside = ~F.col("record_date").between(F.lit(first), F.lit(last))
+    return _caught_up(store or run_store(spark), load_feeds(spark, data_dir), outside)
 
 
 def restate_late_months(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None,

@@ -92,7 +92,7 @@ def transaction_corrections_report(spark: SparkSession, data_dir: str) -> DataFr
     tracked = F.struct("acct_id", "tran_type", "amount", "tran_date")
     per = rows.groupBy("tran_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.to_json(tracked)).alias("versions"),
+        F.count_distinct(tracked).alias("versions"),
         F.min("record_date").alias("first_record_date"), F.max("record_date").alias("last_record_date"),
         (F.max("amount") - F.min("amount")).alias("amount_spread"))
     return per.filter(F.col("versions") >= 2)
@@ -128,8 +128,8 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.0
                           epsilon: float = 0.0005) -> DataFrame:
     """Accounts carrying at least ``share`` of a month's transactions, found in bounded memory.
 
-    See ``frequent_items``: per task at most 1/epsilon counters per month, so
-    memory does not grow with the number of accounts.
+    See ``frequent_items``: one sketch of fixed size per month, so memory does
+    not grow with the number of accounts.
     """
     rows = _txns(spark, data_dir).filter(F.col("acct_id").isNotNull() & F.col("tran_date").isNotNull())
     rows = rows.select(_month().alias("month"), "acct_id")
@@ -141,14 +141,16 @@ def sampled_transaction_audit(spark: SparkSession, data_dir: str, seed: int = 20
                               fraction: float = 0.01) -> DataFrame:
     """A reproducible Bernoulli sample of transaction rows (each kept with probability ``fraction``).
 
-    A row is kept when a hash of the seed, its file and its row index within
-    the file falls under the threshold: the same seed and files give the same
-    sample wherever the folder lies and however the files are split into tasks or re-run after a loss, and
-    identical copies of a row are decided independently, with no shuffle.
+    A row is kept when a hash of the seed, its file's path below the table's
+    folder and its row index in the file falls under the threshold.  The same
+    seed and files give the same sample wherever the folder lies and however the
+    files are split into tasks or re-run after a loss, and identical copies of a
+    row are decided independently, with no shuffle.
     """
     rows = _txns(spark, data_dir)
     cols = rows.columns
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    below = F.regexp_replace("_metadata.file_path", r"^.*?/transactions\.parquet(/|$)", "")
+    h = F.xxhash64(F.lit(seed), below, F.col("_metadata.row_index"))
     scale = 1 << 24
     kept = rows.filter(F.pmod(h, F.lit(scale)) < F.lit(int(round(fraction * scale))))
     return kept.select(*cols)

@@ -75,3 +75,40 @@ def test_differences_of_one_key(spark, first, second, change):
              for rows in (first, second)]
     found = late_rows.gold_differences("monthly_transactions", *loads).collect()
     assert [r["change"] for r in found] == ([change] if change else [])
+
+
+def test_rows_of_any_date_in_any_order_give_the_rebuilt_histories(spark, odd):
+    """The outage's rows land in two parts, the later days first; a second landing changes nothing."""
+    store, feeds = run_store(spark), load_feeds(spark, odd)
+    first, middle, last = dt.date(2026, 3, 1), dt.date(2026, 4, 10), dt.date(2026, 5, 31)
+    missed = F.col("record_date").between(F.lit(first), F.lit(last))
+    for name, spec in FEEDS.items():
+        store.replace(spec.history, Histories({name: feeds[name].filter(~missed)})[name])
+        stored = store.read(spec.history)
+        assert late_rows.catch_up(store, spec, feeds[name].filter(~missed)) is None
+        # Some rows of the first missed day come with the later days, the others find the day there.
+        part = feeds[name].filter(~missed | (F.col("record_date") > F.lit(middle))
+                                  | ((F.col("record_date") == F.lit(first)) & (F.hash(*spec.columns) % 2 == 0)))
+        late_rows.catch_up(store, spec, part)
+        late_rows.catch_up(store, spec, feeds[name])
+        assert same_rows(store.read(spec.history), Histories(feeds)[name], ["updated_at"])
+        assert late_rows.catch_up(store, spec, feeds[name]) is None
+        assert stored.count() + feeds[name].filter(missed).count() == store.read(spec.history).count()
+
+
+def test_gap_repair_reports_each_added_and_shortened_version(spark, odd):
+    store, feeds = run_store(spark), load_feeds(spark, odd)
+    first, last = dt.date(2026, 2, 1), dt.date(2026, 6, 30)
+    changes = late_rows.history_gap_repair(spark, odd, first, last, store)
+    missed = F.col("record_date").between(F.lit(first), F.lit(last))
+    for name, spec in FEEDS.items():
+        rebuilt, mine = Histories(feeds)[name], changes.filter(F.col("table_name") == spec.history)
+        assert same_rows(store.read(spec.history), rebuilt, ["updated_at"])
+        key = F.struct(*spec.keys).cast("string").alias("key")
+        ends = [h.filter(~missed).groupBy(key, "valid_from").agg(F.sort_array(F.collect_list("valid_to")).alias("ends"))
+                for h in (Histories({name: feeds[name].filter(~missed)})[name], rebuilt)]
+        moved = ends[0].join(ends[1].withColumnRenamed("ends", "after"), ["key", "valid_from"]).filter("ends <> after")
+        assert mine.filter("change = 'shortened'").count() == moved.count()
+        assert mine.filter("change = 'added' and old_valid_to is null").count() == feeds[name].filter(missed).count()
+        assert mine.filter("change = 'shortened' and valid_to >= old_valid_to").isEmpty()
+    assert late_rows.history_gap_repair(spark, odd, first, last, store).isEmpty()

@@ -40,6 +40,16 @@ def test_staging_golden_rows(spark):
     ]
 
 
+def test_only_a_single_document_counts_as_one(spark):
+    """Made-up payloads: text before, between and after documents, some of it closing an array early."""
+    broken = ['{"tran_id":"a"}], [{"b":1}', '{"tran_id":"a"},{"b":1}', '{"tran_id":"a"} x', 'x {"tran_id":"a"}',
+              '{"tran_id":"a"}]', '{"tran_id":"a"},"x"],["', '{"tran_id":"a"}{"b":1}', '{"tran_id":"a"},']
+    whole = ['{"tran_id":"a"}', ' {"tran_id":"a"}\n', '{"tran_id":"a","note":"],[\\""}']
+    found = payloads(spark, broken + whole).select(
+        staging.quarantine_reason(F.col("json_payload")).alias("r")).collect()
+    assert [r.r == "unparseable" for r in found] == [True] * len(broken) + [False] * len(whole)
+
+
 def test_quarantine_reasons_in_order(spark):
     docs = [None, "{}", "{bad", '"text"', '{"tran_id":"A","tran_id":"B"}', '{"amount":1}',
             '{"tran_id":[1],"amount":1,"tran_date":"2024-01-01"}',
