@@ -8,9 +8,11 @@ documents and none needs padding.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from ledgerloom.llm.tables import carried, read_table
 VOCABULARY = "word_bpe_49k.json"
 MAX_LENGTH = 2048
 END_ID = 1
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers; then only those that come up again stay.
+REMEMBERED_WORDS = 250_000
 #: Tokens that go out in one batch.
 BATCH_TOKENS = 4_000_000
 
@@ -47,6 +49,7 @@ class WordEncoder:
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def _learn(self, parts: list[bytes]) -> None:
         """Words of letters go to the tokenizer as one text, whose ids tell where each word closes."""
@@ -64,10 +67,13 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+            self.known, self.earlier = {}, self.known
         # Control strings such as <|endoftext|> are known by their exact case.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        new, split = {w for ws in words for w in ws} - self.known.keys(), {}
+        new, split = set().union(*words) - self.known.keys(), {}
+        again = new & self.earlier.keys()
+        self.known.update((w, self.earlier[w]) for w in again)
+        new -= again
         for word in new:
             stem = word.rstrip(self.SIGNS)
             if len(stem) < len(word) and stem and stem[-1] in self._LETTERS:
@@ -78,6 +84,13 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The worker's encoder, which keeps its words from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(path)
+
+
 def binary_pieces(tokens: int, longest: int = MAX_LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Starts and lengths that cut ``tokens`` into powers of two up to ``longest``, longest first."""
     rest = tokens % longest
@@ -86,10 +99,9 @@ def binary_pieces(tokens: int, longest: int = MAX_LENGTH) -> tuple[np.ndarray, n
     return np.cumsum(lengths) - lengths, lengths
 
 
-def _pieces(path: str, longest: int, end_id: int):
+def _pieces(path: str, longest: int, end_id: int, checksums: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
             size = np.cumsum([len(t.as_py() or b"") for t in texts])
@@ -101,23 +113,28 @@ def _pieces(path: str, longest: int, end_id: int):
                 cuts = [binary_pieces(len(i), longest) for i in ids]
                 count = [len(s) for s, _ in cuts]
                 starts, lengths = (np.concatenate(x) for x in zip(*cuts))
-                tokens = pa.array(np.concatenate(ids).view(np.int32))
-                ends = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+                tokens, ends = np.concatenate(ids), np.r_[0, np.cumsum(lengths)].astype(np.int32)
+                if checksums:
+                    content = pa.array([zlib.crc32(tokens[a:b]) for a, b in pairwise(ends.tolist())], pa.int64())
+                else:
+                    content = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens.view(np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").take(pa.array(np.repeat(rows, count))), pa.array(starts), pa.array(lengths),
                      pa.array(np.repeat([len(i) for i in ids], count), pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), tokens)],
-                    names=["row", "start", "length", "doc_tokens", "ids"])
+                     content],
+                    names=["row", "start", "length", "doc_tokens", "ids_crc32" if checksums else "ids"])
     return run
 
 
 def packed_pieces(docs: DataFrame, vocabulary: str, max_length: int = MAX_LENGTH, end_id: int = END_ID,
-                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+                  keep: tuple[str, ...] = ("doc_id",), checksums: bool = False) -> DataFrame:
     """One row per piece of ``docs(text, ...)``: a whole training sequence.
 
     ``row`` holds the ``keep`` columns of the document, ``ids`` the tokens,
     ``start`` the document's tokens before them, and ``doc_tokens`` all of its
-    tokens with the closing ``end_id``.  ``length`` is a power of two up to
+    tokens with the closing ``end_id``.  With ``checksums``, ``ids_crc32`` comes in
+    place of ``ids``: the CRC-32 of the tokens as little-endian unsigned 32-bit
+    numbers.  ``length`` is a power of two up to
     ``max_length`` and names the bucket.  ``sequence_id`` is unique in the
     result and ``offset`` is always 0.  A null or empty text is one piece with
     just the closing id; repeated rows are packed like any other; an empty
@@ -128,26 +145,14 @@ def packed_pieces(docs: DataFrame, vocabulary: str, max_length: int = MAX_LENGTH
     rows = carried(docs.select(*keep, "text"), text="text").select(
         F.struct(*[F.col(f"row.`{c}`") for c in keep]).alias("row"), F.col("text").cast("string"))
     kind = rows.schema["row"].dataType.simpleString()
-    pieces = rows.mapInArrow(_pieces(vocabulary, max_length, end_id),
-                             f"row {kind}, start long, length long, doc_tokens long, ids array<int>")
+    content = "ids_crc32 long" if checksums else "ids array<int>"
+    pieces = rows.mapInArrow(_pieces(vocabulary, max_length, end_id, checksums),
+                             f"row {kind}, start long, length long, doc_tokens long, {content}")
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
-def piece_digests(pieces: DataFrame) -> DataFrame:
-    """Pieces with a checksum in place of their tokens."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy().astype("<i4"), ids.offsets.to_numpy()
-            sums = [zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
-            names = [n for n in batch.schema.names if n != "ids"]
-            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(sums, pa.int64())],
-                                             names=[*names, "ids_crc32"])
-    return pieces.select(F.col("row.doc_id"), "start", "length", "doc_tokens", "sequence_id", "offset", "ids").mapInArrow(
-        run, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long")
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as power-of-two sequences, each with a checksum of its tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return piece_digests(packed_pieces(read_table(spark, data_dir, "documents"), path))
+    pieces = packed_pieces(read_table(spark, data_dir, "documents"), path, checksums=True)
+    return pieces.select("row.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
