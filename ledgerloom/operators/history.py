@@ -36,6 +36,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, columns: Sequence[str], ho
     return left.join(renamed, cond, how).drop(*[f"__r_{c}" for c in columns])
 
 
+#: Column with each row's place, for feeds that are not a plain scan of files.
+PLACE = "__place"
+
+
+def with_place(scan: DataFrame) -> DataFrame:
+    """``scan`` with each row's place in its files, which tells identical rows apart after a union or join."""
+    return scan.withColumn(PLACE, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def _rank() -> Column:
     """Orders the rows of one (key, date): by row_hash (first 60 bits), then by a hash of the row's place in its file.
 
@@ -45,8 +54,7 @@ def _rank() -> Column:
     """
     prefix = F.conv(F.substring("row_hash", 1, 15), 16, 10).cast("decimal(38,0)")
     span = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return prefix * span + F.pmod(place, F.lit(9223372036854775807)).cast("decimal(38,0)")
+    return prefix * span + F.pmod(PLACE, F.lit(9223372036854775807)).cast("decimal(38,0)")
 
 
 def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str],
@@ -58,7 +66,8 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
     has several rows on one date, one of them (the highest ``row_hash``) takes
     that rule and the others end the day before they start.  NULL keys form
     one group of their own.  ``feed`` is a scan of Parquet files, filtered or
-    projected at will: a row's place in its file tells identical rows apart.
+    projected at will, or has the column that ``with_place`` adds: a row's place
+    in its file tells identical rows apart.
 
     Plan: the winning row and the next date are computed on one narrow row per
     (key, date), which aggregates map-side; the feed then meets that result in
@@ -67,8 +76,9 @@ def scd2_backfill(feed: DataFrame, keys: Sequence[str], check_cols: Sequence[str
     one task.
     """
     keys = list(keys)
-    columns = list(feed.columns)
-    rows = feed.withColumn("row_hash", row_hash(check_cols)).withColumn("__rank", _rank())
+    columns = [c for c in feed.columns if c != PLACE]
+    placed = feed if PLACE in feed.columns else with_place(feed)
+    rows = placed.withColumn("row_hash", row_hash(check_cols)).withColumn("__rank", _rank()).drop(PLACE)
     by_key = Window.partitionBy(*keys).orderBy(date_col)
     per_day = rows.groupBy(*keys, date_col).agg(F.max("__rank").alias("__winner")) \
         .withColumn("__next_date", F.lead(date_col).over(by_key))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import require_month
+from ledgerloom.operators.history import with_place
 from ledgerloom.plans.checks import register_bronze_sources
 from ledgerloom.plans.runs import load_feeds, run_store
 from ledgerloom.plans.warehouse import (
@@ -36,9 +37,7 @@ def run_month(spark: SparkSession, data_dir: str, month: dt.date | None = None,
     ingested = ingest_transactions_json(spark, data_dir, store, reset)
     register_bronze_sources(spark, data_dir).collect()
     feeds = load_feeds(spark, data_dir)
-    # Both feeds as one table of files, since a backfill tells identical rows apart by their place.
-    store.replace("landed_transactions", feeds["transactions"].unionByName(ingested))
-    feeds["transactions"] = store.read("landed_transactions", FEEDS["transactions"].schema)
+    feeds["transactions"] = with_place(feeds["transactions"]).unionByName(with_place(ingested))
     histories = write_histories(store, Histories(feeds))
     for table, spec in GOLD_SOURCES.items():
         load_gold_month(store, table, gold_batch(table, histories[spec.name], month), month)

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_end
-from ledgerloom.operators.history import month_end_snapshot, scd2_backfill
+from ledgerloom.operators.history import PLACE, month_end_snapshot, scd2_backfill
 from ledgerloom.schemas import ACCOUNTS, CUST_ACCT, CUSTOMERS, FEEDS, OPEN_DATE, TRANSACTIONS, FeedSpec
 from ledgerloom.plans.warehouse_sql import REPORT_SELECT
 from ledgerloom.sources import catalog
-from ledgerloom.sources.sinks import delete_insert
+from ledgerloom.sources.sinks import counting_repeats, delete_insert
 from ledgerloom.sources.store import TableStore, part_name
 
 MONTH = "snp_dt_mth_prtn"
@@ -34,7 +34,8 @@ GOLD_KEYS = {
 
 def backfill(feed: DataFrame, spec: FeedSpec, now: dt.datetime | None = None) -> DataFrame:
     """Full type 2 history of one feed (one version per delivered row)."""
-    return scd2_backfill(feed.select(*spec.columns), spec.keys, spec.tracked, now=now)
+    place = [PLACE] if PLACE in feed.columns else []
+    return scd2_backfill(feed.select(*spec.columns, *place), spec.keys, spec.tracked, now=now)
 
 
 def gold_snapshot(history: DataFrame, spec: FeedSpec, month: dt.date, inclusive_end: bool = False,
@@ -183,7 +184,7 @@ def report_for(gold: dict[str, DataFrame]) -> DataFrame:
 
 
 def load_gold_month(store: TableStore, table: str, batch: DataFrame, month: dt.date,
-                    nulls_match: bool = True) -> DataFrame:
+                    nulls_match: bool = True, refuse_repeats: bool = False) -> DataFrame:
     """Keyed delete+insert of one month's batch into a gold table; other months untouched.
 
     Rows of the month whose key is in the batch are replaced, others stay; with
@@ -191,11 +192,17 @@ def load_gold_month(store: TableStore, table: str, batch: DataFrame, month: dt.d
     loaded again without change.
     The new month is written as a new version of that month's part, so the
     old one stays readable until the commit and the month is never half-loaded.
+    With ``refuse_repeats``, a key that the month would hold more than once is an
+    error, and the old version stays; the pass that writes counts such rows.
     """
     part = part_name(MONTH, month)
     existing = store.read(table, parts=[part])
     content = batch if existing is None else delete_insert(existing, batch, GOLD_KEYS[table], nulls_match)
-    store.replace(table, content, part=part)
+    guards = []
+    if refuse_repeats:
+        content, repeats = counting_repeats(content, GOLD_KEYS[table])
+        guards.append(repeats)
+    store.replace(table, content, part=part, guards=guards)
     catalog.follow(store, table, catalog.GOLD, MONTH)
     return store.read(table, parts=[part])
 

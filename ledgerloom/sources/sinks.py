@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.history import null_safe_join
@@ -26,6 +27,18 @@ def delete_insert(existing: DataFrame, batch: DataFrame, keys: Sequence[str],
     return kept.unionByName(batch)
 
 
+def counting_repeats(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """``df``, and an observation that counts its rows with a repeated key once it is written.
+
+    Keys with a NULL part don't count.  No second scan is needed: the rows meet
+    by key on their way to the files.
+    """
+    seen = Observation(f"rows with a repeated {' and '.join(keys)}")
+    copies = df.withColumn("__copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    repeated = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys], F.col("__copies") > 1)
+    return copies.observe(seen, F.coalesce(F.sum(F.when(repeated, 1)), F.lit(0)).alias("rows")).drop("__copies"), seen
+
+
 def incremental_load(existing: DataFrame | None, batch: DataFrame,
                      keys: Sequence[str] | None = None) -> DataFrame:
     """Next content of an incremental table: append, or upsert on ``keys``.

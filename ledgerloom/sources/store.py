@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+class LoadRefused(ValueError):
+    """A load broke one of its guards and was not committed."""
+
+
 class TableStore:
     """Tables under one root folder, each with versioned parts and a commit log."""
 
@@ -52,9 +56,13 @@ class TableStore:
     def _log_dir(self, table: str) -> str:
         return f"{self.table_dir(table)}/_commits"
 
-    def commit(self, table: str, parts: Mapping[str, DataFrame],
-               applied_through: dt.date | None = None) -> dict[str, str]:
-        """Write every part to a fresh folder, then make them current in one log append."""
+    def commit(self, table: str, parts: Mapping[str, DataFrame], applied_through: dt.date | None = None,
+               guards: Iterable[Observation] = ()) -> dict[str, str]:
+        """Write every part to a fresh folder, then make them current in one log append.
+
+        ``guards`` observe the written rows; if one of them counted any, the
+        load is refused and the table stays as it was.
+        """
         seq = time.time_ns()
         tag = f"{seq}-{uuid.uuid4().hex[:8]}"
         written = {}
@@ -63,6 +71,9 @@ class TableStore:
             path = f"{self.table_dir(table)}/{sub}v={tag}"
             df.write.mode("errorifexists").parquet(path)
             written[part] = path
+        broken = [f"{count} {guard._name}" for guard in guards for count in guard.get.values() if count]
+        if broken:
+            raise LoadRefused(f"{table}: {', '.join(broken)}")
         rows = [(part, path, seq, applied_through, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
                 for part, path in written.items()]
         if "" in parts:
@@ -142,9 +153,9 @@ class TableStore:
         return staged
 
     def replace(self, table: str, df: DataFrame, part: str = "",
-                applied_through: dt.date | None = None) -> str:
+                applied_through: dt.date | None = None, guards: Iterable[Observation] = ()) -> str:
         """Make ``df`` the new content of one part (the whole table by default)."""
-        return self.commit(table, {part: df}, applied_through)[part]
+        return self.commit(table, {part: df}, applied_through, guards)[part]
 
     def append(self, table: str, df: DataFrame) -> str:
         """Add ``df`` to the table as a part of its own (an appended load)."""

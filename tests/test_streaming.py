@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.runs import run_store
 from ledgerloom.plans.staging import stage_payloads
 from ledgerloom.sources.feeds import load
+from ledgerloom.sources.store import TableStore
 from ledgerloom.streaming import jobs
 
 
@@ -75,7 +77,29 @@ def test_run_month_rerun_repeats_no_ingest(spark, sf0001):
     store = run_store(spark)
     month = dt.date(2026, 6, 1)
     first = sorted(map(tuple, run_month(spark, sf0001, month, store).collect()))
-    ingested = spark.read.parquet(f"{store.root}/bronze_transactions_json").count()
+    ingested = store.read("bronze_transactions_json").count()
     second = sorted(map(tuple, run_month(spark, sf0001, month, store).collect()))
     assert first == second
-    assert spark.read.parquet(f"{store.root}/bronze_transactions_json").count() == ingested
+    assert store.read("bronze_transactions_json").count() == ingested
+
+
+def test_a_stop_between_rows_and_rejects_loses_and_repeats_nothing(spark, odd):
+    class Stopped(Exception):
+        pass
+
+    class StoppingStore(TableStore):
+        def replace(self, table, df, *args, **kwargs):
+            if table == jobs.INGEST_REJECTS:
+                raise Stopped
+            return super().replace(table, df, *args, **kwargs)
+
+    whole, root = run_store(spark), run_store(spark).root
+    expected = jobs.ingest_transactions_json(spark, odd, whole)
+    with pytest.raises(Exception, match="Stopped"):
+        jobs.ingest_transactions_json(spark, odd, StoppingStore(spark, root))
+    resumed = TableStore(spark, root)
+    rows = jobs.ingest_transactions_json(spark, odd, resumed)
+    assert rows.exceptAll(expected).isEmpty() and expected.exceptAll(rows).isEmpty()
+    rejects = [s.read(jobs.INGEST_REJECTS) for s in (whole, resumed)]
+    assert rejects[0].exceptAll(rejects[1]).isEmpty() and rejects[1].exceptAll(rejects[0]).isEmpty()
+    assert rejects[0].count() + expected.count() == spark.read.parquet(f"{odd}/transactions_json.parquet").count()
