@@ -167,14 +167,11 @@ class TableStore:
         return self._logs[table]
 
     def _read_log(self, table: str) -> list[T.Row]:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(table))
-        except Exception as exc:  # a table never committed has no log folder
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        fs, folder = self._file_system(self._log_dir(table))
+        if not fs.exists(folder):  # never committed
+            return []
         # The log has one row per committed part version: small metadata.
-        return log.collect()
+        return self.spark.read.schema(LOG_SCHEMA).json(self._log_dir(table)).collect()
 
     def current_paths(self, table: str) -> dict[str, str]:
         latest: dict[str, T.Row] = {}
