@@ -3,9 +3,10 @@
 The field labels tokens as the beginning of a secret, its inside, or outside.
 It looks at a token's shape, the tokens around it and the text it stands in, and
 the best labelling of a passage is found by Viterbi's algorithm.  It is fitted
-on texts of the input in which the fixed patterns found something, with the
-secrets also swapped for random ones of other make, so that it learns their
-setting and not their spelling.
+on texts of the input in which the fixed patterns found something.  There the
+secrets are also swapped for random ones of other make in other settings, with
+other names, signs and quotes or none, so that it learns more than the patterns
+know.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.spans import Span, beyond, digest_function, digest_sql
@@ -41,9 +42,14 @@ MIN_LENGTH = 8
 _TOKEN = re.compile(r"\s?(?:[A-Za-z0-9+/_-]+(?:\.[A-Za-z0-9+/_-]+)*|\S)")
 #: Tokens whose features a worker remembers.
 REMEMBERED_TOKENS = 300_000
-CUES = ("", "password", "passwd", "secret", "token", "key", "apikey", "api_key", "auth", "credential", "pwd", "bearer",
-        "=", ":", '"', "'", "`", ",", ".", ";", "(", ")", "@", "other word", "number")
-NAMES = CUES[1:12]
+#: Words that name a secret; before one, they all count alike.
+NAMES = ("password", "passwd", "secret", "token", "key", "apikey", "api_key", "auth", "credential", "pwd", "bearer",
+         "private_key", "access_key", "client_secret", "authorization", "passphrase", "credentials")
+CUES = ("", "name", "=", ":", '"', "'", "`", ",", ".", ";", "(", ")", "@", "other word", "number")
+#: What may stand between a name and its secret, and around the secret.
+SIGNS, QUOTES = ("=", ":", " =", " :", "=>", ""), ("", "", "", '"', "'", "`")
+#: Beginnings that some issuers give their secrets.
+PREFIXES = ("", "", "", "ghp_", "sk-", "xoxb-", "glpat-", "key-")
 SHAPES, PLACES = 5 * 3 * 3 * 2 * 2, 4
 OUTSIDE, BEGIN, INSIDE = range(3)
 PASSAGE_SQL = "array<struct<place: int, words: array<string>, labels: array<int>>>"
@@ -69,13 +75,16 @@ def _shape(token: str) -> int:
     size, digits = len(token), sum(c.isdigit() for c in token)
     length = 0 if size < MIN_LENGTH else 1 if size < 16 else 2 if size < 24 else 3 if size < 40 else 4
     share = 0 if not digits else 1 if 2 * digits < size else 2
-    case = 0 if token == token.lower() else 1 if token == token.upper() else 2
+    # A capital at the start says nothing: sentences begin with one.
+    case = 0 if token[1:] == token[1:].lower() else 1 if token == token.upper() else 2
     return ((length * 3 + share) * 3 + case) * 4 + 2 * all(c in string.hexdigits for c in token) + blank
 
 
 def _cue(token: str) -> int:
     low = token.lower().strip()
-    return CUES.index(low) if low in CUES else len(CUES) - (1 if low.isdigit() else 2)
+    if low in NAMES:
+        return CUES.index("name")
+    return CUES.index(low) if low in CUES and low != "name" else len(CUES) - (1 if low.isdigit() else 2)
 
 
 def _place(text: str) -> int:
@@ -186,6 +195,9 @@ def marked_passages(text: str) -> list[dict]:
         for k in range(first, last + 1):
             labels[k] = labels[k] or (INSIDE if k > first else BEGIN)
     centres |= {k for k, w in enumerate(words) if w.strip().lower() in NAMES}
+    # Long tokens with digits or inner capitals that no pattern takes for a secret show what else looks like one.
+    centres |= set([k for k, w in enumerate(words) if len(w) > MIN_LENGTH and not labels[k]
+                    and (any(map(str.isdigit, w)) or w[2:] != w[2:].lower())][:5])
     size, place, out = 2 * REACH + 1, _place(text), []
     words, labels = ["", "", *words, *[""] * size], [OUTSIDE, OUTSIDE, *labels, *[OUTSIDE] * size]
     for first in sorted({max(0, k - REACH) for k in centres}):
@@ -193,30 +205,47 @@ def marked_passages(text: str) -> list[dict]:
     return out
 
 
+def _setting(rng: random.Random, alphabet: str) -> tuple[list[str], list[str], str]:
+    """Made-up tokens that lead to a secret and close it, and the secret's own beginning."""
+    # What looks like a word can only be told by a name and a sign before it.
+    like_words = not any(map(str.isdigit, alphabet))
+    named = like_words or rng.random() < 0.6
+    quote, prefix, sign = rng.choice(QUOTES), "" if like_words else rng.choice(PREFIXES), rng.choice(SIGNS[:4] if like_words else SIGNS)
+    lead = [" " + rng.choice(NAMES), *_TOKEN.findall(sign)] if named else []
+    blank = rng.choice(("", " ")) if named and lead[1:] else " "
+    return lead + [blank + quote] * bool(quote), [quote] * bool(quote), ("" if quote else blank) + prefix
+
+
 def _examples(passages: list) -> tuple[np.ndarray, ...]:
-    """Features and labels; secrets also appear as random strings, whole or split by a sign, under other names."""
+    """Features and labels; secrets also appear as random strings, whole or split by a sign, in other settings."""
     rng = random.Random(SEED)
     alphabets = (string.ascii_letters + string.digits, string.hexdigits, string.ascii_lowercase + string.digits + "_-",
-                 string.ascii_letters + string.digits + "+/", string.ascii_lowercase)
+                 string.ascii_letters + string.digits + "+/", string.ascii_lowercase, string.ascii_lowercase)
+    ordinary = [p["words"] for p in passages if not any(p["labels"]) and all(p["words"][2:])]
     shapes, cues, places, labels = [], [], [], []
+
+    def add(words: list[str], marks: list[int], place: int) -> None:
+        size = 2 * REACH + 4
+        shape, cue = _features(words[:size])
+        shapes.append(shape[2:-1])
+        cues.append(cue[2:-1])
+        places.append(place)
+        labels.append(marks[2:size - 1])
+
     for passage in passages:
-        for alphabet in ("", *alphabets) if any(passage["labels"]) else ("",):
-            words, marks, split = [], [], rng.random() < 0.3
-            for word, label in zip(passage["words"], passage["labels"]):
-                bare = word.lstrip()
-                blank = word[:len(word) - len(bare)]
-                if alphabet and label and len(bare) > 1:
-                    made = ["".join(rng.choices(alphabet, k=rng.choice([12, 20, 32, 40]))) for _ in range(1 + split)]
-                    words += [blank + made[0], *[w for m in made[1:] for w in (rng.choice("!#$%&*^~"), m)]]
-                    marks += [label, *[INSIDE] * (2 * split)]
-                else:
-                    words.append(blank + rng.choice(NAMES) if alphabet and bare.lower() in NAMES else word)
-                    marks.append(label)
-            shape, cue = _features(words[:len(passage["words"])])
-            shapes.append(shape[2:-1])
-            cues.append(cue[2:-1])
-            places.append(passage["place"])
-            labels.append(marks[2:len(passage["words"]) - 1])
+        add(passage["words"], passage["labels"], passage["place"])
+        for alphabet in alphabets if BEGIN in passage["labels"] and ordinary else ():
+            lead, close, prefix = _setting(rng, alphabet)
+            around = rng.choice(ordinary)
+            made = [rng.choices(alphabet, k=rng.choice([12, 20, 32, 40] if len(lead) > 1 else [20, 32, 40]))
+                    for _ in range(1 + (rng.random() < 0.3))]
+            secret = [prefix + "".join(made[0]), *[w for m in made[1:] for w in (rng.choice("!#$%&*^~"), "".join(m))]]
+            start = rng.randint(2, 2 + REACH)
+            words = [*around[2:2 + start], *lead, *secret, *close, *around[2 + start:], *around]
+            first = start + len(lead)
+            marks = [INSIDE if first < k < first + len(secret) else BEGIN if k == first else OUTSIDE for k in range(len(words))]
+            names_one = any(k in "".join(lead).lower() for k in KEYWORDS)
+            add(words, marks, passage["place"] % 2 + 2 * names_one)
     return np.array(shapes), np.array(cues), np.array(places), np.array(labels)
 
 
@@ -230,7 +259,7 @@ def fit_field(texts: list[str], **options) -> SecretField:
     return fit_passages([p for t in texts for p in marked_passages(t)], **options)
 
 
-def fit_passages(passages: list, steps: int = 150, rate: float = 0.3, decay: float = 1e-3) -> SecretField:
+def fit_passages(passages: list, steps: int = 150, rate: float = 1.0, decay: float = 1e-4) -> SecretField:
     """Fit by gradient ascent on the likelihood, with forward and backward sums over whole passages."""
     field = SecretField.empty()
     shapes, cues, places, labels = _examples(passages)
@@ -296,8 +325,9 @@ def secret_sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> list:
     """Marked passages of at most ``size`` texts that name or hold a secret and of as many others, by lowest hash."""
     named = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
     texts = docs.filter("text is not null").select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("key"))
-    keys = [r[0] for part in (named, ~named)
-            for r in texts.filter(part).select("key").distinct().orderBy("key").limit(size).collect()]
+    lowest = Window.partitionBy("named").orderBy("key")
+    keys = [r[0] for r in texts.select("key", named.alias("named")).distinct()
+            .withColumn("rank", F.row_number().over(lowest)).filter(F.col("rank") <= size).select("key").collect()]
     marked = F.arrow_udf(lambda found: pa.array([marked_passages(t) for t in found.to_pylist()], PASSAGE_TYPE), PASSAGE_SQL)
     rows = texts.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).select("key", marked("text")).collect()
     return [passage for _, passages in sorted(rows, key=lambda r: r[0]) for passage in passages]

@@ -2,7 +2,9 @@
 
 import math
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import packing, personal, pieces, quality, secrets
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, row int, m int"
 
@@ -188,6 +191,24 @@ def test_best_labels_are_those_of_one_search_over_the_text():
         assert secrets.best_labels(field, secrets.most_gain(field), codes, 1) == {k: label for k, label in enumerate(whole) if label}
 
 
+def test_planted_secrets_are_found_in_settings_that_no_pattern_covers(spark):
+    """Made-up secrets in real texts: nearly all are found, and nearly nothing else."""
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.1", "documents.parquet"))
+    find = secrets.finder(secrets.fit_passages(secrets.secret_sample(docs)))
+    texts = [r.text for r in docs.filter("doc_id % 10 = 3").select("text").collect() if not secrets.plain_spans(r.text)]
+    assert sum(bool(find(t)[1]) for t in texts) <= 0.005 * len(texts)
+    rng, alphabet = random.Random(8), string.ascii_letters + string.digits
+    for setting in ("auth: {}", "Bearer {}", "credential: {}", "private_key={}", "ghp_{}", "{}", "pwd = '{}'", "Authorization: Bearer {}"):
+        found = 0
+        for text in texts[:200]:
+            secret, words = "".join(rng.choices(alphabet, k=32)), text.split(" ")
+            words.insert(rng.randrange(len(words) + 1), setting.format(secret))
+            planted = " ".join(words)
+            at = planted.index(secret)
+            found += any(a <= at and at + 32 <= b for _, a, b in find(planted)[1])
+        assert found >= 180, setting
+
+
 def test_secrets_deep_in_a_text_are_learned_from(spark):
     """Made-up credentials after many short words, far from the start of the text."""
     rng = np.random.default_rng(7)
