@@ -140,10 +140,17 @@ def _known_labels(page: Page) -> np.ndarray:
 
 
 def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BoostedTrees:
-    """Fit the trees; reads at most ``sample_pages`` pages, those of lowest page_id hash."""
-    drawn = pages.filter("html is not null").select("page_id", F.substring("html", 1, 100_000).alias("html")) \
-        .orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages).collect()
-    blocks = sorted({run for r in drawn for _, run, _ in Page(r["html"]).runs}) or ["text"]
+    """Fit the trees; reads at most ``sample_pages`` whole pages, those of lowest page_id hash."""
+    known = pages.filter("html is not null and page_id is not null")
+    drawn = [r["page_id"] for r in known.select("page_id").distinct()
+             .orderBy(F.xxhash64("page_id"), "page_id").limit(sample_pages).collect()]
+
+    def runs(html: pa.Array) -> pa.Array:
+        return pa.array([[run for _, run, _ in Page(h).runs] for h in html.to_pylist()], pa.list_(pa.string()))
+
+    found = known.filter(F.col("page_id").isin(drawn)).dropDuplicates(["page_id"]) \
+        .select(F.explode(F.arrow_udf(runs, "array<string>")("html")).alias("run")).distinct().collect()
+    blocks = sorted(r["run"] for r in found) or ["text"]
     rng = random.Random(SEED)
     built = [Page(_layout(rng, blocks)) for _ in range(layouts)]
     return fit(np.concatenate([node_features(p) for p in built]),

@@ -3,9 +3,13 @@
 Some texts fail by fixed limits.  The others are measured on several scales
 where higher means worse, such as the share of symbols.  Where to cut is
 learned from labelled documents, per language: one half proposes ever stricter
-sets of cutoffs, the other half tests them.  A set may only be used if an exact
-binomial bound, corrected for the number of sets and languages tested,
-guarantees that it rejects few good documents.
+sets of cutoffs, the other half tests them in that order.  A set may only be used
+if an exact binomial bound guarantees that it rejects few good documents, for
+it and all laxer sets.  Testing stops at the first set that fails, so only the
+number of languages has to be corrected for.
+
+Languages with too few labels to guarantee anything, or none, share one set of
+cutoffs, which is tested on all of them together.
 """
 
 from __future__ import annotations
@@ -31,8 +35,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 TAILS = (0.0, 0.0005, 0.001, 0.002, 0.004, 0.008)
 MAX_FALSE_REJECTION = 0.01
 CONFIDENCE = 0.95
-#: Languages with thresholds of their own; rarer ones share one set.
-MAX_STRATA = 50
+#: The languages without thresholds of their own.
 OTHER = "other"
 _CAPITALS = bytes(range(65, 91))
 
@@ -114,6 +117,17 @@ def upper_bound(hits: int, trials: int, error: float) -> float:
     return high
 
 
+def testable(good: dict[str, int], max_false_rejection: float, error: float) -> list[str]:
+    """The languages with enough good holdout documents for a test of their own, beside one of all others."""
+    ranked = sorted(good, key=lambda lang: (-good[lang], lang))
+    for tests in range(len(ranked) + 1, 1, -1):
+        # Without a single rejection, so many documents prove the bound.
+        needed = math.log(error / tests) / math.log1p(-max_false_rejection)
+        if good[ranked[tests - 2]] >= needed:
+            return ranked[:tests - 1]
+    return []
+
+
 @dataclass(frozen=True)
 class Cutoffs:
     """The largest value that passes, per scale, in one stratum; and what the holdout showed."""
@@ -153,18 +167,20 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
                 confidence: float = CONFIDENCE) -> list[Cutoffs]:
     """Choose cutoffs per language from ``measured(doc_id, lang, m)`` and ``labels(doc_id, quality)``.
 
-    Of the sets whose bound holds, the one that tells bad from good best on the
-    proposing half is taken, the laxer one on a tie.  A stratum for which no set
-    can be vouched for, such as one with few labels, has no limits.
+    Of the sets that pass, the one that tells bad from good best on the proposing
+    half is taken, the laxer one on a tie.  A stratum for which no set can be
+    vouched for has no limits.
     """
     known = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = written(measured.filter(~base_failed()).join(known, "doc_id").select(
         F.coalesce("lang", F.lit(OTHER)).alias("lang"), (F.col("quality") > 0).alias("good"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"),
         F.array(*[F.col(f"m.{s}") for s in SCALES]).alias("place")))
-    common = [r[0] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_STRATA).collect()]
-    rows = rows.withColumn("stratum", F.when(F.col("lang").isin(common), F.col("lang")).otherwise(F.lit(OTHER))) \
-        if common else rows.withColumn("stratum", F.lit(OTHER))
+    # One row per labelled language.
+    good = {r["lang"]: r["count"] for r in rows.filter("good and not proposes").groupBy("lang").count().collect()}
+    good.pop(OTHER, None)
+    common = testable(good, max_false_rejection, 1 - confidence)
+    rows = rows.withColumn("stratum", F.when(F.col("lang").isin(common), F.col("lang")).otherwise(F.lit(OTHER)))
     sets = _proposals(rows.filter("good and proposes").select("stratum", F.posexplode("place").alias("scale", "value"))
                       .groupBy("stratum", "scale", "value").count().collect())
     if not sets:
@@ -178,11 +194,13 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: flo
         F.count_if(F.col("good") & ~F.col("proposes") & over).alias("good_rejected"),
         F.count_if(~F.col("good") & F.col("proposes") & over).alias("caught"),
         F.count_if(F.col("good") & F.col("proposes") & over).alias("lost")).collect()
-    error, best = (1 - confidence) / (len(TAILS) * len(sets)), {}
+    error, best, failed = (1 - confidence) / len(sets), {}, set()
     for r in sorted(counted, key=lambda r: r["step"]):
         bound = upper_bound(r["good_rejected"], r["good"], error)
+        if bound > max_false_rejection:
+            failed.add(r["stratum"])
         worth = r["caught"] - r["lost"]
-        if bound <= max_false_rejection and worth > best.get(r["stratum"], (0,))[0]:
+        if r["stratum"] not in failed and worth > best.get(r["stratum"], (0,))[0]:
             best[r["stratum"]] = worth, Cutoffs(r["stratum"], sets[r["stratum"]][r["step"]], r["good"], r["good_rejected"], bound)
     return [best[s][1] if s in best else Cutoffs(s, (), 0, 0, 1.0) for s in sorted({*common, *best})]
 

@@ -70,17 +70,24 @@ def test_cutoffs_catch_junk_and_keep_good_texts(spark):
     assert stayed.columns == docs.columns and {r.doc_id for r in stayed.collect()} == kept
 
 
-def test_rare_languages_meet_the_shared_cutoffs(spark, monkeypatch):
+def test_rare_languages_meet_the_shared_cutoffs(spark):
     """Made-up measures: in the rarer languages, too, bad texts are full of signs."""
-    monkeypatch.setattr(quality, "MAX_STRATA", 1)
     measured = spark.range(12_000).selectExpr(
-        "id as doc_id", "case when id % 2 = 0 then 'en' when id % 4 = 1 then 'fi' else 'et' end as lang", "id % 20 > 1 as good") \
+        "id as doc_id", "case when id % 10 > 1 then 'en' else 'l' || (id div 20 % 6) end as lang", "id % 20 not in (0, 2) as good") \
         .selectExpr("doc_id", "lang", "good", "named_struct('n_words', 60L, 'n_repeat_words', 0L, 'symbols', if(good, 0L, 300L), "
                     "'repeats', 0L, 'repeated_lines', 0L, 'capitals', 0L, 'exclamations', 0L, 'long_words', 0L) as m")
     cutoffs = quality.fit_cutoffs(measured, measured.selectExpr("doc_id", "int(good) as quality"))
+    assert {c.stratum for c in cutoffs if c.limits} == {"en", quality.OTHER}
     assert measured.filter(quality.passes(cutoffs) != F.col("good")).count() == 0
 
 
+def test_every_language_with_enough_labels_has_its_own_test():
+    many = {f"l{i}": 2000 for i in range(90)}
+    assert sorted(quality.testable(many | {"few": 50}, 0.01, 0.05)) == sorted(many)
+    assert quality.testable({"few": 50, "some": 300}, 0.01, 0.05) == []
+    assert quality.testable({"few": 50, "some": 400}, 0.01, 0.05) == ["some"]
+
+
 def test_odd_texts_are_judged(spark):
     labels = spark.createDataFrame([(None, 1), (3, None), (3, 1)], "doc_id long, quality int")
     found = {r.doc_id: r for r in quality.judged(docs_of(spark, ODD_TEXTS, None), labels).collect()}
