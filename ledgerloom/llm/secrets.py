@@ -19,11 +19,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.spans import Span, beyond, digest_function, digest_sql
-from ledgerloom.llm.tables import read_table
+from ledgerloom.llm.tables import read_table, written
 
 KINDS = ("assign", "access", "hex", "token")
 PLAIN_KINDS = KINDS[:3]
@@ -325,9 +325,9 @@ def secret_sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> list:
     """Marked passages of at most ``size`` texts that name or hold a secret and of as many others, by lowest hash."""
     named = F.col("text").rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
     texts = docs.filter("text is not null").select(F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("key"))
-    lowest = Window.partitionBy("named").orderBy("key")
-    keys = [r[0] for r in texts.select("key", named.alias("named")).distinct()
-            .withColumn("rank", F.row_number().over(lowest)).filter(F.col("rank") <= size).select("key").collect()]
+    judged = written(texts.select("key", named.alias("named")).distinct())
+    keys = [r["key"] for wanted in (F.col("named"), ~F.col("named"))
+            for r in judged.filter(wanted).orderBy("key").limit(size).collect()]
     marked = F.arrow_udf(lambda found: pa.array([marked_passages(t) for t in found.to_pylist()], PASSAGE_TYPE), PASSAGE_SQL)
     rows = texts.filter(F.col("key").isin(keys)).dropDuplicates(["key"]).select("key", marked("text")).collect()
     return [passage for _, passages in sorted(rows, key=lambda r: r[0]) for passage in passages]
