@@ -14,10 +14,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.spans import SPAN_SQL, Span, beyond, digest_function, digest_sql, list_function, ordered
+from ledgerloom.llm.spans import Span, beyond, digest_function, digest_sql, ordered
 from ledgerloom.llm.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -135,11 +135,6 @@ def find_personal(text: str) -> tuple[list[Span], list[Span]]:
     return plain, added
 
 
-def personal_spans(text: Column) -> Column:
-    """All spans of personal data in a text; none for a null or empty one."""
-    return F.arrow_udf(list_function(find_personal, KINDS), SPAN_SQL)(text.cast("string"))
-
-
 def _masked(texts: pa.Array) -> pa.Array:
     out = []
     for text in texts.to_pylist():
@@ -166,7 +161,11 @@ def mask_personal(docs: DataFrame) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: plain identifiers by kind, their digest, and all spans found."""
+    """Per document: plain identifiers by kind, their digest, and all spans found.
+
+    A null or empty text has none; repeated rows are read alike; an empty table
+    gives an empty result.
+    """
     found = F.arrow_udf(digest_function(find_personal, KINDS), digest_sql(KINDS))
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", found(F.col("text")).alias("found")).select("doc_id", "found.*")

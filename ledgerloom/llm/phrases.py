@@ -17,7 +17,6 @@ the end, in the sample first, and in all texts for those that it lacks.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np

@@ -236,6 +236,9 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, unchanged.
 
+    A null or empty text fails; repeated rows stay or go together; rows without
+    doc_id or language are judged too.  An empty table gives an empty result.
+
     Texts are measured again for the filter, which costs less than sending
     them across the cluster to meet their verdict.
     """

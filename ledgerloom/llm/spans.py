@@ -10,8 +10,6 @@ import pyarrow as pa
 
 #: Kind, start and end in code points; the end is exclusive.
 Span = tuple[str, int, int]
-SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-SPAN_SQL = "array<struct<kind: string, start: long, end: long>>"
 
 
 def ordered(spans: Sequence[Span], kinds: Sequence[str]) -> list[Span]:
@@ -50,12 +48,3 @@ def digest_function(find: Callable[[str], tuple[list[Span], list[Span]]], kinds:
 
 def digest_sql(kinds: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"n_{k}: long" for k in kinds) + ", base_sha256: string, spans: string>"
-
-
-def list_function(find: Callable[[str], tuple[list[Span], list[Span]]], kinds: Sequence[str]):
-    """An Arrow function from texts to all their spans."""
-    def run(texts: pa.Array) -> pa.Array:
-        found = (find(t or "") for t in texts.to_pylist())
-        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in ordered([*a, *b], kinds)] for a, b in found],
-                        SPAN_TYPE)
-    return run
