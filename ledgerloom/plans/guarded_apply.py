@@ -8,8 +8,6 @@ date, so that a stopped run goes on with the date it was at and judges none twic
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
