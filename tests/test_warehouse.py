@@ -7,7 +7,7 @@ from ledgerloom.functions.dates import require_month
 from ledgerloom.plans import history_jobs as H
 from ledgerloom.plans import warehouse_sql as S
 from ledgerloom.plans.warehouse import backfill
-from ledgerloom.schemas import CUSTOMERS, OPEN_DATE
+from ledgerloom.schemas import CUSTOMERS, FEEDS, OPEN_DATE
 from ledgerloom.sources.feeds import load
 from tests.compare import assert_matches_sql
 
@@ -81,3 +81,16 @@ def test_backfill_invariants_hold_under_any_layout(spark, odd):
     assert hist.count() == feed.count()
     open_names = hist.filter(F.col("valid_to") == F.lit(dt.date(9999, 12, 31))).select("cust_id", "cust_name")
     assert open_names.count() == keys
+
+
+def test_backfill_sends_each_row_once_and_treats_heavy_keys_alike(spark, odd):
+    from ledgerloom.operators.history import scd2_backfill
+
+    for name in ("customers", "cust_acct"):
+        spec, feed = FEEDS[name], load(spark, odd, name)
+        usual = scd2_backfill(feed, spec.keys, spec.tracked).drop("updated_at")
+        heavy = scd2_backfill(feed, spec.keys, spec.tracked, heavy_rows=2).drop("updated_at")
+        assert usual.exceptAll(heavy).isEmpty() and heavy.exceptAll(usual).isEmpty()
+    assert len(usual.collect()) == feed.count()
+    final = usual._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in final and final.count("Exchange hashpartitioning") == 1
