@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import add_months, month_end, month_start, require_month
 from ledgerloom.operators.history import missing_rows, null_safe_join, scd2_splice
+from ledgerloom.operators.sketches import possible_matches
 from ledgerloom.plans.daily_jobs import OPEN_PART, STATE
 from ledgerloom.plans.reports import load_all_gold, load_gold_months, monthly_totals
 from ledgerloom.plans.runs import load_feeds, run_store, written_once
@@ -60,17 +61,21 @@ def catch_up(store: TableStore, spec: FeedSpec, feed: DataFrame) -> DataFrame |
     landed = written_once(missing_rows(feed.select(*spec.columns), stored))
     if landed.isEmpty():
         return None
-    added, shortened = (written_once(df) for df in scd2_splice(stored, landed, spec.keys, spec.tracked))
+    # Only versions of landed keys can change: the others take part in no join and are written back as they are.
+    flagged = possible_matches(stored, landed, spec.keys, "__near")
+    near, far = written_once(flagged.filter("__near").drop("__near")), flagged.filter("NOT __near").drop("__near")
+    added, shortened = (written_once(df) for df in scd2_splice(near, landed, spec.keys, spec.tracked))
 
     version = [*spec.keys, "valid_from"]
     holding = F.col("valid_to") >= F.col("valid_from")
-    changed = written_once(null_safe_join(stored.filter(holding), shortened.select(*version, F.col("valid_to").alias("__end")),
+    changed = written_once(null_safe_join(near.filter(holding), shortened.select(*version, F.col("valid_to").alias("__end")),
                                           version, "inner"))
     # At most one row per part of the table.
     touched = sorted({"open", *(r[0] for r in changed.select(STATE).distinct().collect())})
-    kept = stored.filter(F.col(STATE).isin(touched)) if OPEN_PART in parts else stored
+    rewritten = F.col(STATE).isin(touched) if OPEN_PART in parts else F.lit(True)
+    kept = near.filter(rewritten)
     unchanged = null_safe_join(kept.filter(holding), shortened.select(*version), version, "left_anti") \
-        .unionByName(kept.filter(~holding))
+        .unionByName(kept.filter(~holding)).unionByName(far.filter(rewritten & (F.col(STATE) != "open")))
     ended = changed.withColumns({"valid_to": F.col("__end"), "updated_at": F.current_timestamp()}).drop("__end")
     newly_closed = f"closed-{max(1, len(parts))}"
     state = F.when(F.col("valid_to") == F.lit(OPEN_DATE), "open") \
@@ -79,7 +84,7 @@ def catch_up(store: TableStore, spec: FeedSpec, feed: DataFrame) -> DataFrame |
     last = max(filter(None, [store.applied_through(table), landed.agg(F.max("record_date")).first()[0]]))
     store.commit_partitioned(table, content, STATE, applied_through=last,
                              required=[s for s in touched if OPEN_PART in parts or s == "open"],
-                             retired=[] if OPEN_PART in parts else [""])
+                             retired=[] if OPEN_PART in parts else [""], carried={"open": far.filter(F.col(STATE) == "open")})
     catalog.follow(store, table, catalog.SILVER)
     columns = [F.lit(table).alias("table_name"), *_key_columns(spec.keys)]
     return added.select(*columns, F.lit("added").alias("change"), "valid_from", "valid_to",

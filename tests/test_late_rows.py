@@ -112,3 +112,12 @@ def test_gap_repair_reports_each_added_and_shortened_version(spark, odd):
         assert mine.filter("change = 'added' and old_valid_to is null").count() == feeds[name].filter(missed).count()
         assert mine.filter("change = 'shortened' and valid_to >= old_valid_to").isEmpty()
     assert late_rows.history_gap_repair(spark, odd, first, last, store).isEmpty()
+
+
+def test_only_rows_of_landed_keys_are_shuffled(spark):
+    from ledgerloom.operators.sketches import possible_matches
+
+    stored = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id").cast("string")).alias("k"), "id")
+    flagged = possible_matches(stored, stored.filter("id % 100 = 0").select("k"), ["k"], "near").cache()
+    assert flagged.filter("id % 100 = 0 and not near").isEmpty()
+    assert flagged.filter("near").count() < 250 and flagged.count() == 20_000
