@@ -99,3 +99,11 @@ def test_reconciliation_matches_a_walk(spark, request, folder):
                     expected.add((*names, "differs", columns))
     found = [tuple(r) for r in reconciliation.source_reconciliation(spark, data).collect()]
     assert len(found) == len(set(found)) and set(found) == expected != set()
+
+
+def test_reconciliation_shuffles_whole_rows_once_per_table(spark, sf0001):
+    found = reconciliation.source_reconciliation(spark, sf0001)
+    found.collect()
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The four tables by key, and the small bit table of recent transactions.
+    assert final.count("Exchange hashpartitioning") == 5
