@@ -184,3 +184,13 @@ def test_a_stop_at_any_write_or_between_dates_loses_nothing(spark):
         seen.add(applied)
         stop_at += 1
     assert seen == {None, *map(day, range(1, 5))} and stop_at > 7
+
+
+def test_replay_sorts_each_key_once(spark):
+    from ledgerloom.operators.replay import _annotate
+
+    entries = spark.range(4).selectExpr("'a' AS k", "CAST(id AS INT) AS idx", "'P' AS kind", "struct('a' AS k, id AS v) AS row",
+                                        "CAST(NULL AS INT) AS isl_start", "CAST(NULL AS INT) AS isl_end")
+    annotated = _annotate(entries, ["k"], ["v"], 3)
+    assert annotated._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
+    assert [r["change_type"] for r in annotated.orderBy("idx").collect()] == ["new", "changed", "changed", "changed"]
