@@ -9,7 +9,7 @@ from ledgerloom.functions.dates import month_end, months_of
 from ledgerloom.plans import monthly_cycle, report_refresh
 from ledgerloom.plans.reports import monthly_totals
 from ledgerloom.plans.runs import load_feeds, run_store
-from ledgerloom.plans.warehouse import MONTH, Histories, gold_month, load_gold_month, report_for
+from ledgerloom.plans.warehouse import GOLD_KEYS, MONTH, Histories, gold_month, load_gold_month, report_for
 from ledgerloom.sources.store import LoadRefused
 
 
@@ -64,3 +64,21 @@ def test_refreshed_report_equals_a_full_one(spark, request, folder):
     paths = store.current_paths(report_refresh.REPORT)
     assert report_refresh.customer_report_refresh(spark, data, dt.date(2100, 1, 1), store, *months).isEmpty()
     assert store.current_paths(report_refresh.REPORT) == paths
+
+
+@pytest.fixture
+def as_with_large_tables(spark):
+    """No table is small enough to be broadcast."""
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_report_shuffles_customer_names_once(spark, odd, capsys, as_with_large_tables):
+    month, store = dt.date(2026, 5, 1), run_store(spark)
+    for table, batch in gold_month(Histories(load_feeds(spark, odd)), month).items():
+        load_gold_month(store, table, batch, month)
+    report_for({table: store.read(table) for table in GOLD_KEYS}).explain()
+    # Links, accounts and activity by account, then holdings and customers by customer.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 5
