@@ -82,3 +82,14 @@ def test_report_shuffles_customer_names_once(spark, odd, capsys, as_with_large_t
     report_for({table: store.read(table) for table in GOLD_KEYS}).explain()
     # Links, accounts and activity by account, then holdings and customers by customer.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 5
+
+
+def test_corrected_report_of_all_months_equals_one_month_at_a_time(spark, odd):
+    feeds, months = load_feeds(spark, odd), months_of(dt.date(2026, 3, 1), dt.date(2026, 4, 1))
+    single = [rounded(report_for(gold_month(Histories(feeds), m, inclusive_end=True, current_only=True))) for m in months]
+    assert rounded(report_refresh.corrected_report(feeds, months[0], months[-1])) == sorted(sum(single, []), key=repr) != []
+
+
+def test_corrected_report_expands_only_holdings_into_months(spark, odd, capsys, as_with_large_tables):
+    report_refresh.corrected_report(load_feeds(spark, odd), dt.date(2026, 3, 1), dt.date(2026, 5, 1)).explain()
+    assert capsys.readouterr().out.count("explode(sequence(") == 1
