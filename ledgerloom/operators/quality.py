@@ -71,13 +71,14 @@ def redeliveries(df: DataFrame, keys: Sequence[str], tracked: Sequence[str],
 def orphan_values(refs: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
     """Values of ``refs.column`` absent from ``known.known_column`` (exact text), with row counts.
 
-    References are counted per value before the anti-join, so a value used by
-    many rows meets the known ids once.
+    References and known ids meet in one aggregation, which combines before the
+    shuffle: a value used by many rows is one row by then, and nothing is sorted.
     """
-    counted = refs.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("orphan_value")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
-    ids = known.filter(F.col(known_column).isNotNull()).select(F.col(known_column).alias("orphan_value")).distinct()
-    return counted.join(ids, "orphan_value", "left_anti")
+    used = refs.select(F.col(column).alias("orphan_value"), F.lit(1).alias("__used"))
+    ids = known.select(F.col(known_column).alias("orphan_value"), F.lit(0).alias("__used"))
+    return used.unionByName(ids).filter("orphan_value IS NOT NULL").groupBy("orphan_value") \
+        .agg(F.sum("__used").alias("rows"), F.min("__used").alias("__least")) \
+        .filter("__least = 1").select("orphan_value", "rows")
 
 
 def interval_problems(history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -159,3 +159,13 @@ def test_schema_validation_and_registration(spark, tmp_path, sf0001):
     assert spark.table("cust_acct").count() == good.count()
     again = register_sources(spark, {"cust_acct": paths["cust_acct"]}).collect()
     assert again[0].row_count == good.count() and os.path.exists(paths["cust_acct"])
+
+
+def test_orphans_are_found_without_sorting_or_joining_the_ids(spark):
+    from ledgerloom.operators.quality import orphan_values
+
+    refs = spark.createDataFrame([("a",), ("b",), ("b",), ("B",), (None,)], "acct_id string")
+    known = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "id string")
+    found = orphan_values(refs, "acct_id", known, "id")
+    assert sorted(map(tuple, found.collect())) == [("B", 1), ("b", 2)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
