@@ -71,6 +71,16 @@ def test_compacted_histories_match_a_walk(spark, request, folder):
     assert Counter(found) == Counter(expected)
 
 
+def test_compaction_shuffles_whole_rows_once_and_treats_heavy_keys_alike(spark, odd):
+    for name, feed in load_feeds(spark, odd, ["customers", "cust_acct"]).items():
+        spec = FEEDS[name]
+        usual, heavy = (compaction.compacted(feed, spec, n)[0].drop("updated_at") for n in (100_000, 2))
+        assert usual.exceptAll(heavy).isEmpty() and heavy.exceptAll(usual).isEmpty()
+        usual.collect()
+        final = usual._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0001"])
 def test_reconciliation_matches_a_walk(spark, request, folder):
     data, expected = request.getfixturevalue(folder), set()
