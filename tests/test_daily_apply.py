@@ -194,3 +194,19 @@ def test_replay_sorts_each_key_once(spark):
     annotated = _annotate(entries, ["k"], ["v"], 3)
     assert annotated._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
     assert [r["change_type"] for r in annotated.orderBy("idx").collect()] == ["new", "changed", "changed", "changed"]
+
+
+def test_kept_comparison_serves_every_part_of_a_batch(spark):
+    from ledgerloom.operators.history import compare_batch, prepare_batch
+
+    first = day(1)
+    rows = [("a", 1, first), ("a", 1, first), ("b", 1, first), ("b", None, first), (None, 1, first)]
+    batch = spark.createDataFrame(rows, "id string, value int, record_date date")
+    kept = compare_batch(batch, ["id"]).persist()
+    kept.count()
+    clean, conflicts, quarantined = prepare_batch(batch, ["id"], compared=kept)
+    assert clean.collect() == [("a", 1, first)] and conflicts.collect() == [("b", first)]
+    assert sorted(r["reason"] for r in quarantined.collect()) == ["conflicting_rows", "conflicting_rows", "null_key"]
+    for part in (clean, conflicts):
+        assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    kept.unpersist()
