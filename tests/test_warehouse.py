@@ -94,3 +94,16 @@ def test_backfill_sends_each_row_once_and_treats_heavy_keys_alike(spark, odd):
     assert len(usual.collect()) == feed.count()
     final = usual._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "SortMergeJoin" not in final and final.count("Exchange hashpartitioning") == 1
+
+
+def test_backfill_uses_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    spark.range(100).select(F.concat(F.lit("C"), F.col("id") % 60).alias("cust_id"), F.col("id").cast("string").alias("cust_no"),
+                            F.lit("Ann").alias("cust_name"), F.date_add(F.lit(dt.date(2026, 1, 1)), (F.col("id") / 7).cast("int")).alias("record_date"),
+                            F.lit(dt.date(2020, 1, 1)).alias("cust_join_date")).write.parquet(f"{tmp_path}/customers.parquet")
+    feed = load(spark, str(tmp_path), "customers")
+    usual = backfill(feed, CUSTOMERS).drop("updated_at")
+    monkeypatch.setattr("ledgerloom.operators.history.ROWS_PER_TASK", 5)
+    spread = backfill(feed, CUSTOMERS).drop("updated_at")
+    tasks = spread.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spread.exceptAll(usual).isEmpty() and usual.exceptAll(spread).isEmpty()
