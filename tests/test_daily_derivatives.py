@@ -3,7 +3,9 @@
 import datetime as dt
 
 import duckdb
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.replay import scd2_replay
 from ledgerloom.plans import daily_jobs
 from ledgerloom.schemas import OPEN_DATE
 
@@ -93,3 +95,17 @@ def test_report_from_daily_history_matches_stepwise_histories(spark, odd):
     expected = report_for(gold)
     assert got.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_replay_uses_more_tasks_for_more_rows(spark, monkeypatch):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    rows = [(f"C{k}", str(k * (d.day if k % 3 else 1)), d) for k in range(40) for d in days if (k + d.day) % 7]
+    batches = spark.createDataFrame(rows, "cust_id string, cust_no string, record_date date")
+
+    def changes():
+        return scd2_replay(None, batches, ["cust_id"], ["cust_no"], days)[2]
+    usual = {tuple(r) for r in changes().collect()}
+    monkeypatch.setattr("ledgerloom.operators.history.ROWS_PER_TASK", 2)
+    tasks = changes().filter("change_type <> 'missing'").select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r) for r in changes().collect()} == usual
