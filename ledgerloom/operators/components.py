@@ -23,19 +23,16 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
+    """Link larger neighbours to the smallest one; each edge stands once, from its larger end to its smaller one."""
     m = e.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    out = e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _undirected(out)
+    return e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    lower = e.filter(F.col("v") <= F.col("u"))
+def _small_star(lower: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; never more edges than before."""
     m = lower.groupBy("u").agg(F.min("v").alias("m"))
     spokes = lower.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    # Edges towards larger neighbours are kept from the other end's side.
-    upper = e.filter(F.col("v") > F.col("u")).join(m, "u", "left_anti")
-    return _undirected(spokes.unionByName(centre).unionByName(upper.select("u", "v")))
+    return _undirected(spokes.unionByName(m.select("u", F.col("m").alias("v"))))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:

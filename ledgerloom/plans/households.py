@@ -18,7 +18,7 @@ def household_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     links = load(spark, data_dir, "cust_acct").filter(F.col("cust_id").isNotNull() & F.col("acct_id").isNotNull())
     edges = links.select(F.concat(F.lit("c:"), "cust_id").alias("u"),
-                         F.concat(F.lit("a:"), "acct_id").alias("v")).distinct()
+                         F.concat(F.lit("a:"), "acct_id").alias("v"))
     comp = connected_components(edges)
     customers = comp.filter(F.col("node").startswith("c:")) \
         .select(F.expr("substring(node, 3)").alias("cust_id"), "component")

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.components import _large_star, _small_star, _undirected, connected_components
 from ledgerloom.plans.analytics import amount_anomalies, deactivation_frame, predict_deactivation, segment_customers
 from ledgerloom.plans.households import household_groups
 from ledgerloom.schemas import TRANSACTIONS
@@ -97,3 +97,9 @@ def test_segments_recover_separated_groups(spark):
     for g in range(3):
         assert len({seg[f"C{i:03d}"] for i in range(90) if i % 3 == g}) == 1
     assert len(set(seg.values())) == 3
+
+
+def test_a_round_of_components_adds_no_edges(spark):
+    edges = _undirected(spark.createDataFrame([("a", "c"), ("b", "c")], "u string, v string"))
+    after = {tuple(r) for r in _small_star(_large_star(edges)).collect()}
+    assert after == {("a", "b"), ("b", "a"), ("a", "c"), ("c", "a")}
